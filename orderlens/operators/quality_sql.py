@@ -36,13 +36,13 @@ SELECT 'shipping_date_dateorders', rows, f2,
 """
 
 CHECK_NON_NEGATIVE_SQL = """
-SELECT 'sales' AS column_name, count(*) FILTER (WHERE sales < 0 AND NOT isnan(sales)) AS negative,
-  min(CASE WHEN isnan(sales) THEN NULL ELSE sales END) AS minimum,
-  count(*) FILTER (WHERE sales < 0 AND NOT isnan(sales)) = 0 AS passed FROM order_lines
+SELECT 'sales' AS column_name, count(*) FILTER (WHERE sales < 0 AND NOT (isnan(sales) OR CAST(sales AS VARCHAR) ILIKE '%nan%')) AS negative,
+  min(CASE WHEN (isnan(sales) OR CAST(sales AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE sales END) AS minimum,
+  count(*) FILTER (WHERE sales < 0 AND NOT (isnan(sales) OR CAST(sales AS VARCHAR) ILIKE '%nan%')) = 0 AS passed FROM order_lines
 UNION ALL
-SELECT 'order_item_total', count(*) FILTER (WHERE order_item_total < 0 AND NOT isnan(order_item_total)),
-  min(CASE WHEN isnan(order_item_total) THEN NULL ELSE order_item_total END),
-  count(*) FILTER (WHERE order_item_total < 0 AND NOT isnan(order_item_total)) = 0 FROM order_lines
+SELECT 'order_item_total', count(*) FILTER (WHERE order_item_total < 0 AND NOT (isnan(order_item_total) OR CAST(order_item_total AS VARCHAR) ILIKE '%nan%')),
+  min(CASE WHEN (isnan(order_item_total) OR CAST(order_item_total AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE order_item_total END),
+  count(*) FILTER (WHERE order_item_total < 0 AND NOT (isnan(order_item_total) OR CAST(order_item_total AS VARCHAR) ILIKE '%nan%')) = 0 FROM order_lines
 """
 
 CHECK_NOT_NULL_SQL = f"""
