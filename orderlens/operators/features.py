@@ -8,6 +8,7 @@ taken from a separate frame (e.g. a training split) to avoid leaking labels.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -229,9 +230,11 @@ def feature_table(fact: DataFrame, approx_accuracy: int | None = None) -> DataFr
     """The 45-column feature table: 22 fact columns and 23 derived features.
 
     All statistics come from the whole fact.  The result does not depend on
-    how the input is partitioned.
+    how the input is partitioned.  The fact is read by several statistics
+    (percentiles, codes, customer and region aggregates), so its feature
+    base is persisted once instead of being recomputed for each of them.
     """
-    base = fact_base(fact)
+    base = fact_base(fact).persist(StorageLevel.MEMORY_AND_DISK)
     df = (
         base.transform(temporal_features)
         .transform(financial_features)
