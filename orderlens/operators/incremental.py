@@ -4,8 +4,10 @@ The first run builds the table from the current base lines.  Each later run
 merges only the arrival batches not yet applied: the replaced versions of
 the touched lines are subtracted from their old days and the new versions
 added to their new days, so a restated line moves between days and is never
-counted twice.  Only touched days are rewritten.  A day whose count drops to
-zero keeps a zero row in storage and is hidden when the table is read.
+counted twice.  The table is partitioned by order month and only months
+holding a touched day are rewritten (their other days keep their values).
+A day whose count drops to zero keeps a zero row in storage and is hidden
+when the table is read.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from orderlens.operators.upsert import LineStore
 METRICS_SCHEMA = "order_date date, n_lines bigint, total_sales decimal(20,2)"
 
 
+def _month():
+    return F.date_format(F.col("order_date"), "yyyy-MM")
+
+
 def staged_contributions(lines: DataFrame, sign: int = 1) -> DataFrame:
     """Per order date, the signed line count and exact sales of staged lines."""
     d = parse_date(F.col("order_date_dateorders"))
@@ -46,8 +52,8 @@ class DailyMetrics:
     def build(self, raw: DataFrame) -> None:
         """First run: current base lines, then every day's metrics."""
         self.store.create(raw)
-        daily = staged_contributions(self.store.lines())
-        daily.write.mode("overwrite").partitionBy("order_date").parquet(self.table_path)
+        daily = staged_contributions(self.store.lines()).withColumn("order_month", _month())
+        daily.write.mode("overwrite").partitionBy("order_month").parquet(self.table_path)
 
     def read(self) -> DataFrame:
         """The table as users see it: days with at least one line."""
@@ -75,8 +81,8 @@ class DailyMetrics:
         ]
         if expected != actual:
             raise ValueError(f"daily metrics schema changed: {actual} != {expected}")
-        days = delta.select("order_date")
-        before = stored.join(days, "order_date", "left_semi")
+        months = [r.order_month for r in delta.select(_month().alias("order_month")).distinct().collect()]
+        before = stored.where(F.col("order_month").isin(months))
         updated = (
             before.select("order_date", "n_lines", F.col("total_sales").cast("decimal(20,2)"))
             .unionByName(delta.select("order_date", "n_lines", F.col("total_sales").cast("decimal(20,2)")))
@@ -85,12 +91,13 @@ class DailyMetrics:
                 F.sum("n_lines").cast("bigint").alias("n_lines"),
                 F.sum("total_sales").cast("decimal(20,2)").alias("total_sales"),
             )
+            .withColumn("order_month", _month())
             .checkpoint(eager=True)
         )
         (
             updated.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_date")
+            .partitionBy("order_month")
             .parquet(self.table_path)
         )
         return updated.count()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -29,6 +30,8 @@ KEY = ["order_id", "order_item_id"]
 
 @dataclass
 class TrainingRun:
+    """Cached feature table and splits of one data folder, and its fitted models."""
+
     features: DataFrame
     random: DataFrame
     stratified: DataFrame
@@ -36,12 +39,34 @@ class TrainingRun:
     late_risk: PipelineModel | None = None
     trained_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
+    def fit(self, demand: bool = True, late_risk: bool = True) -> "TrainingRun":
+        """Fit the requested models that are not fitted yet, side by side.
+
+        The two ensembles are independent, so their training jobs are
+        submitted from two threads and share the cluster.
+        """
+        todo = []
+        if demand and self.demand is None:
+            todo.append(("demand", lambda: M.fit_demand(self.random.where(F.col("split") == "train"))))
+        if late_risk and self.late_risk is None:
+            todo.append(
+                ("late_risk", lambda: M.fit_late_risk(self.stratified.where(F.col("split") == "train")))
+            )
+        if not todo:
+            return self
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            futures = {name: pool.submit(job) for name, job in todo}
+            for name, fut in futures.items():
+                setattr(self, name, fut.result())
+        self.trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        return self
+
 
 _RUNS: dict[tuple[str, str], TrainingRun] = {}
 
 
 def training_run(spark: SparkSession, data_dir: str, fit: bool = True) -> TrainingRun:
-    """The session's training run for a data folder, created (and fitted) once."""
+    """The session's training run for a data folder, created once (and fitted once)."""
     key = (spark.sparkContext.applicationId, data_dir)
     run = _RUNS.get(key)
     if run is None:
@@ -52,10 +77,8 @@ def training_run(spark: SparkSession, data_dir: str, fit: bool = True) -> Traini
             stratified=M.stratified_split(feats).cache(),
         )
         _RUNS[key] = run
-    if fit and run.demand is None:
-        run.demand = M.fit_demand(run.random.where(F.col("split") == "train"))
-        run.late_risk = M.fit_late_risk(run.stratified.where(F.col("split") == "train"))
-        run.trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if fit:
+        run.fit()
     return run
 
 
@@ -82,7 +105,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out sales predictions of the boosted regressor."""
-    run = training_run(spark, data_dir)
+    run = training_run(spark, data_dir, fit=False).fit(late_risk=False)
     test = run.random.where(F.col("split") == "test")
     return M.predict_sales(run.demand, test).select(
         *KEY, F.col("sales").cast("double").alias("sales"), "predicted_sales"
@@ -91,7 +114,7 @@ def demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out late-risk probabilities and classes of the weighted classifier."""
-    run = training_run(spark, data_dir)
+    run = training_run(spark, data_dir, fit=False).fit(demand=False)
     test = run.stratified.where(F.col("split") == "test")
     return M.predict_late_risk(run.late_risk, test).select(
         *KEY, "late_delivery_risk", "predicted_late_risk", "predicted_late_risk_proba"
