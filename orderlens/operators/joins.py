@@ -11,7 +11,11 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def lookup_join(
-    facts: DataFrame, dim: DataFrame, on: list[str], max_broadcast_rows: int = BROADCAST_ROW_LIMIT
+    facts: DataFrame,
+    dim: DataFrame,
+    on: list[str],
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    how: str = "left",
 ) -> DataFrame:
     """Left-join a dimension to a fact table on equal keys.
 
@@ -24,4 +28,4 @@ def lookup_join(
     dim = dim.cache()
     if dim.count() <= max_broadcast_rows:
         dim = F.broadcast(dim)
-    return facts.join(dim, on=on, how="left")
+    return facts.join(dim, on=on, how=how)

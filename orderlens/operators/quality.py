@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.dates import parse_time
+from orderlens.operators.joins import lookup_join
 from orderlens.sources.schema import DELIVERY_STATUSES, LINE_KEY, REQUIRED_RAW_COLUMNS
 
 DEFAULT_AS_OF = dt.date(2024, 1, 1)
@@ -54,16 +55,18 @@ def check_null_keys(raw: DataFrame, keys: list[str] = LINE_KEY) -> DataFrame:
 def check_duplicate_keys(raw: DataFrame, keys: list[str] = LINE_KEY) -> DataFrame:
     """Composite keys occurring more than once, with surplus copies and sameness.
 
-    ``identical`` compares whole rows: the smallest and largest row of a key
-    (as structs, where null equals null and NaN equals NaN) are the same.
-    Min and max aggregate partially, so a hot key does not overload a task.
+    First a hash aggregation counts rows per key; only the rows of repeated
+    keys (a small share) are then compared whole: ``identical`` holds when
+    the smallest and largest row of a key, as structs where null equals null
+    and NaN equals NaN, are the same.
     """
+    keyed = raw.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    rows = lookup_join(keyed, repeated, keys, how="inner")
     row = F.struct(*[F.col(c) for c in raw.columns])
     return (
-        raw.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .where(F.col("n") > 1)
+        rows.groupBy(*keys)
+        .agg(F.first("n").alias("n"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
         .select(
             *keys,
             "n",
