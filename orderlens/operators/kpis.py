@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import year_month
 from orderlens.functions.numeric import exact_mean, percentage
+from orderlens.functions.rules import delay_profit_score, flag
 
 SCORES = ("Excellent", "Good", "Average", "Poor")
 
@@ -87,3 +88,52 @@ def sales_by_region(raw: DataFrame) -> DataFrame:
     return totals.select(
         F.row_number().over(w).cast("int").alias("rank"), "order_region", "total_sales"
     ).orderBy("rank")
+
+
+def segment_kpis(staged: DataFrame) -> DataFrame:
+    """The headline indicators per customer segment of the staged lines.
+
+    The flags and score are derived exactly as in the wide fact; the
+    segment is carried from staging, which the fact does not keep.
+    """
+    delay = F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled")
+    lines = staged.select(
+        "customer_segment",
+        "order_date",
+        "order_id",
+        "customer_id",
+        "sales",
+        "order_profit_per_order",
+        "benefit_per_order",
+        "days_for_shipping_real",
+        "late_delivery_risk",
+        delay.alias("shipping_delay_days"),
+    ).select(
+        "*",
+        flag(F.col("shipping_delay_days") <= 0).alias("is_on_time"),
+        flag(F.col("order_profit_per_order") > 0).alias("is_profitable"),
+        delay_profit_score(F.col("shipping_delay_days"), F.col("order_profit_per_order")).alias(
+            "performance_score"
+        ),
+    )
+    return lines.groupBy("customer_segment").agg(*kpi_measures())
+
+
+def shipping_mode_trend(delivery: DataFrame) -> DataFrame:
+    """Per shipping mode and order month: lines, on-time and late shares, mean delay.
+
+    A carrier-performance trend: the on-time share comes from the delay, the
+    late share from the late-delivery flag, both in percent of the month's
+    lines for that mode.
+    """
+    lines = F.count(F.lit(1))
+    return (
+        delivery.withColumn("year_month", year_month(F.col("order_date")))
+        .groupBy("shipping_mode", "year_month")
+        .agg(
+            lines.alias("lines"),
+            percentage(F.count_if(F.col("shipping_delay_days") <= 0), lines).alias("on_time_pct"),
+            percentage(F.count_if(F.col("late_delivery_risk") == 1), lines).alias("late_pct"),
+            exact_mean(F.col("shipping_delay_days")).alias("avg_delay_days"),
+        )
+    )

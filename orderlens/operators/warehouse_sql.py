@@ -295,3 +295,30 @@ LEFT JOIN ship ON d.shipping_mode = ship.shipping_mode AND d.delivery_status = s
 
 STAR_FACT_SQL = _star_fact_sql(False)
 STAR_FACT_PRESERVED_GRAIN_SQL = _star_fact_sql(True)
+
+
+SEGMENT_KPIS_SQL = f"""
+WITH staged AS ({STAGED_ORDERS_SQL}),
+fact AS (SELECT customer_segment, order_date, order_id, customer_id, sales, order_profit_per_order,
+    benefit_per_order, days_for_shipping_real, late_delivery_risk,
+    days_for_shipping_real - days_for_shipment_scheduled AS shipping_delay_days,
+    CASE WHEN days_for_shipping_real - days_for_shipment_scheduled <= 0 THEN 1 ELSE 0 END AS is_on_time,
+    CASE WHEN order_profit_per_order > 0 THEN 1 ELSE 0 END AS is_profitable,
+    CASE WHEN days_for_shipping_real - days_for_shipment_scheduled <= 0 AND order_profit_per_order > 0 THEN 'Excellent'
+         WHEN days_for_shipping_real - days_for_shipment_scheduled <= 3 AND order_profit_per_order > 0 THEN 'Good'
+         WHEN days_for_shipping_real - days_for_shipment_scheduled <= 7 OR order_profit_per_order > 0 THEN 'Average'
+         ELSE 'Poor' END AS performance_score
+  FROM staged)
+SELECT customer_segment, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+{_KPI_MEASURES_SQL}
+FROM fact GROUP BY customer_segment
+"""
+
+SHIPPING_MODE_TREND_SQL = f"""
+WITH d AS ({DELIVERY_PERFORMANCE_SQL})
+SELECT shipping_mode, strftime(order_date, '%Y-%m') AS year_month, count(*) AS lines,
+  CAST(round(CAST(100.0 * count(*) FILTER (WHERE shipping_delay_days <= 0) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS on_time_pct,
+  CAST(round(CAST(100.0 * count(*) FILTER (WHERE late_delivery_risk = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS late_pct,
+  CAST(sum(shipping_delay_days) AS DOUBLE) / count(shipping_delay_days) AS avg_delay_days
+FROM d GROUP BY 1, 2
+"""

@@ -114,3 +114,13 @@ def star_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_fact_preserved_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star fact with exactly one row per delivery line."""
     return _star(spark, data_dir, preserve_grain=True)
+
+
+def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline indicators per customer segment."""
+    return kpis.segment_kpis(staged(spark, data_dir))
+
+
+def shipping_mode_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly on-time and late shares per shipping mode."""
+    return kpis.shipping_mode_trend(delivery(spark, data_dir))

@@ -25,6 +25,8 @@ CASES = [
     ("shipping_dimension", S.SHIPPING_DIMENSION_SQL),
     ("star_fact", S.STAR_FACT_SQL),
     ("star_fact_preserved_grain", S.STAR_FACT_PRESERVED_GRAIN_SQL),
+    ("segment_kpis", S.SEGMENT_KPIS_SQL),
+    ("shipping_mode_trend", S.SHIPPING_MODE_TREND_SQL),
 ]
 
 
