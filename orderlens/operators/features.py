@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import is_weekend
 from orderlens.functions.rules import flag
 from orderlens.operators.joins import lookup_join
+from orderlens.operators.partitioning import spread
 from orderlens.operators.quantiles import percentile_cutoffs
 
 MONEY = ("sales", "order_profit_per_order", "benefit_per_order")
@@ -234,7 +235,7 @@ def feature_table(fact: DataFrame, approx_accuracy: int | None = None) -> DataFr
     (percentiles, codes, customer and region aggregates), so its feature
     base is persisted once instead of being recomputed for each of them.
     """
-    base = fact_base(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    base = spread(fact_base(fact)).persist(StorageLevel.MEMORY_AND_DISK)
     df = (
         base.transform(temporal_features)
         .transform(financial_features)
