@@ -19,7 +19,7 @@ def arrivals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = LineStore(spark, work_dir(spark, "current-lines"))
     store.create(read_order_lines(spark, data_dir))
-    store.apply(read_line_arrivals(spark, data_dir))
+    store.apply(read_line_arrivals(spark, data_dir), track_changes=False)
     return store.lines().select(*OUTPUT_COLUMNS)
 
 
