@@ -101,3 +101,29 @@ def test_reconciled_reload_replaces(spark, small_dir):
     one = L.reconcile_load(raw, "raw_data.order_lines_test").first()
     two = L.reconcile_load(raw, "raw_data.order_lines_test").first()
     assert one.matched and two.matched and one.source_rows == two.written_rows == raw.count()
+
+
+def test_csv_files_reader(spark, scratch_dir):
+    """CSV files on disk: padded headers, quoted commas, Latin-1 text (made-up rows)."""
+    import os
+
+    from orderlens.sources.csv_files import read_order_line_csv
+
+    names = list(RAW_COLUMN_NAMES)
+    header = ",".join(f"  {n} " if i % 7 == 0 else n for i, n in enumerate(names))
+    row = {n: "1" for n in names}
+    row["product_name"] = '"Desk, ""Oak"""'
+    row["customer_lname"] = "Muñoz"
+    row["sales"] = "NaN"
+    bad = dict(row)
+    bad["order_id"] = "12x"
+    lines = [header, ",".join(row[n] for n in names), ",".join(bad[n] for n in names)]
+    path = os.path.join(scratch_dir, "extract.csv")
+    with open(path, "w", encoding="latin-1") as fh:
+        fh.write("\n".join(lines) + "\n")
+    df = read_order_line_csv(spark, path, "ISO-8859-1").collect()
+    assert len(df) == 2
+    good = [r for r in df if not r.malformed][0]
+    assert good.product_name == 'Desk, "Oak"' and good.customer_lname == "Muñoz"
+    assert good.sales is None and good.order_id == 1
+    assert [r for r in df if r.malformed][0].order_id is None
