@@ -35,6 +35,8 @@ class TrainingRun:
     features: DataFrame
     random: DataFrame
     stratified: DataFrame
+    demand_params: M.BoostingParams = M.DEMAND_PARAMS
+    late_params: M.BoostingParams = M.LATE_RISK_PARAMS
     demand: PipelineModel | None = None
     late_risk: PipelineModel | None = None
     trained_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
@@ -47,10 +49,15 @@ class TrainingRun:
         """
         todo = []
         if demand and self.demand is None:
-            todo.append(("demand", lambda: M.fit_demand(self.random.where(F.col("split") == "train"))))
+            todo.append(
+                ("demand", lambda: M.fit_demand(self.random.where(F.col("split") == "train"), self.demand_params))
+            )
         if late_risk and self.late_risk is None:
             todo.append(
-                ("late_risk", lambda: M.fit_late_risk(self.stratified.where(F.col("split") == "train")))
+                (
+                    "late_risk",
+                    lambda: M.fit_late_risk(self.stratified.where(F.col("split") == "train"), self.late_params),
+                )
             )
         if not todo:
             return self
@@ -62,12 +69,18 @@ class TrainingRun:
         return self
 
 
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
+_RUNS: dict[tuple, TrainingRun] = {}
 
 
-def training_run(spark: SparkSession, data_dir: str, fit: bool = True) -> TrainingRun:
+def training_run(
+    spark: SparkSession,
+    data_dir: str,
+    fit: bool = True,
+    demand_params: M.BoostingParams = M.DEMAND_PARAMS,
+    late_params: M.BoostingParams = M.LATE_RISK_PARAMS,
+) -> TrainingRun:
     """The session's training run for a data folder, created once (and fitted once)."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, demand_params, late_params)
     run = _RUNS.get(key)
     if run is None:
         feats = features(spark, data_dir).cache()
@@ -75,6 +88,8 @@ def training_run(spark: SparkSession, data_dir: str, fit: bool = True) -> Traini
             features=feats,
             random=M.random_split(feats).cache(),
             stratified=M.stratified_split(feats).cache(),
+            demand_params=demand_params,
+            late_params=late_params,
         )
         _RUNS[key] = run
     if fit:
@@ -143,16 +158,18 @@ def score_all(run: TrainingRun, demand: PipelineModel, late_risk: PipelineModel)
     )
 
 
-def batch_predictions(spark: SparkSession, data_dir: str, table: str = PREDICTIONS_TABLE) -> DataFrame:
+def batch_predictions(
+    spark: SparkSession, data_dir: str, table: str = PREDICTIONS_TABLE, run: TrainingRun | None = None
+) -> DataFrame:
     """Score all feature rows and replace the stored prediction table; return it."""
-    run = training_run(spark, data_dir)
+    run = run or training_run(spark, data_dir)
     warehouse_io.replace_table(score_all(run, run.demand, run.late_risk), table)
     return spark.table(table)
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, run: TrainingRun | None = None) -> DataFrame:
     """Save both models over older copies, reload them and predict with both versions."""
-    run = training_run(spark, data_dir)
+    run = run or training_run(spark, data_dir)
     root = model_dir(spark)
     paths = {name: posixpath.join(root, name) for name in ("demand_prediction", "late_delivery_risk")}
     M.save_model(run.demand, paths["demand_prediction"])
@@ -195,15 +212,20 @@ def evaluate(run: TrainingRun) -> DataFrame:
     )
 
 
-def model_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_train_and_score(
+    spark: SparkSession,
+    data_dir: str,
+    demand_params: M.BoostingParams = M.DEMAND_PARAMS,
+    late_params: M.BoostingParams = M.LATE_RISK_PARAMS,
+) -> DataFrame:
     """Train, evaluate, save, score every row, and store predictions and metrics.
 
     The prediction-error view and the not-empty check run after scoring; an
     empty prediction table raises.  Returns the stored metrics table.
     """
-    run = training_run(spark, data_dir)
-    model_roundtrip(spark, data_dir)
-    predictions = batch_predictions(spark, data_dir)
+    run = training_run(spark, data_dir, demand_params=demand_params, late_params=late_params)
+    model_roundtrip(spark, data_dir, run)
+    predictions = batch_predictions(spark, data_dir, run=run)
     MT.prediction_errors(predictions).createOrReplaceTempView("ml_predictions_view")
     if quality.check_not_empty(predictions).count() > 0:
         raise ValueError("prediction table is empty")
