@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature table over ``order_lines``."""
+"""Independent SQL statements (DuckDB dialect) for the feature table over ``order_lines``."""
 
 from orderlens.operators.warehouse_sql import WIDE_FACT_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profile of ``order_lines``."""
+"""Independent SQL statements (DuckDB dialect) for the profile of ``order_lines``."""
 
 from orderlens.sources.schema import RAW_COLUMNS
 

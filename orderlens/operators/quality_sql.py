@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks over ``order_lines``."""
+"""Independent SQL statements (DuckDB dialect) for the data-quality checks over ``order_lines``."""
 
 from orderlens.operators.warehouse_sql import STAGED_ORDERS_SQL
 from orderlens.sources.schema import RAW_COLUMN_NAMES

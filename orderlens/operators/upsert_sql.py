@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the merged current lines and their daily metrics."""
+"""Independent SQL statements (DuckDB dialect) for the merged current lines and their daily metrics."""
 
 from orderlens.operators.warehouse_sql import PARSED_DATE_SQL
 from orderlens.sources.schema import LINE_KEY, RAW_COLUMN_NAMES

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staging, fact, dimension and KPI jobs.
+"""Independent SQL statements (DuckDB dialect) for the staging, fact, dimension and KPI jobs.
 
 Each constant states, independently of the Spark code, what one job returns
 when the raw table is registered as the view ``order_lines``.  The tests run

@@ -15,7 +15,7 @@ from orderlens.sources.tables import read_extract_lines
 
 
 def _python_parse(rows):
-    """Brute-force reference: Python's csv module over each file."""
+    """Brute-force check: Python's csv module over each file."""
     files = {}
     for r in rows:
         files.setdefault(r.file_name, {})[r.line_no] = r
