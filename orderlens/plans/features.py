@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import features as FE
@@ -114,9 +115,12 @@ def build_feature_table(
     The gate runs first; when it fails, ``ValueError`` is raised and nothing
     is written.  Returns the stored table.
     """
-    feats = features(spark, data_dir)
-    quality.enforce_gate(quality.feature_gate(feats, DEMAND_FEATURES), "feature gate")
-    warehouse_io.replace_table(feats, table)
+    feats = features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quality.enforce_gate(quality.feature_gate(feats, DEMAND_FEATURES), "feature gate")
+        warehouse_io.replace_table(feats, table)
+    finally:
+        feats.unpersist()
     return spark.table(table)
 
 
