@@ -277,3 +277,18 @@ def shipping_dimension(delivery: DataFrame) -> DataFrame:
         "avg_delay_days",
         "late_risk_rate_pct",
     )
+
+
+# Publishing order of each dimension: largest first, dates in calendar order.
+PUBLISH_ORDER = {
+    "customer_dimension": [F.col("total_sales").desc_nulls_first(), F.col("customer_id").asc()],
+    "geography_dimension": [F.col("geography_id").asc()],
+    "shipping_dimension": [F.col("shipping_id").asc()],
+    "date_dimension": [F.col("date_value").asc()],
+}
+
+
+def ordered_dimension(dim: DataFrame, name: str) -> DataFrame:
+    """A dimension sorted for publication (a distributed range sort)."""
+    order = PUBLISH_ORDER.get(name)
+    return dim.orderBy(*order) if order else dim

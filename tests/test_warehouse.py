@@ -53,3 +53,13 @@ def test_empty_fact_gives_one_kpi_row(spark, small_dir):
     r = row[0]
     assert r.total_orders == 0 and r.total_days_active == 0 and r.total_customers == 0
     assert r.total_revenue is None and r.excellent_orders is None and r.on_time_delivery_rate is None
+
+
+def test_published_dimensions_are_ordered(spark, small_dir):
+    from orderlens.operators import dimensions as dims
+
+    cust = dims.ordered_dimension(W.customer_dimension(spark, small_dir), "customer_dimension").collect()
+    sales = [r.total_sales for r in cust]
+    assert sales == sorted(sales, reverse=True)
+    dates = [r.date_value for r in dims.ordered_dimension(W.date_dimension(spark, small_dir), "date_dimension").collect()]
+    assert dates == sorted(dates)
