@@ -281,14 +281,17 @@ def shipping_dimension(delivery: DataFrame) -> DataFrame:
 
 # Publishing order of each dimension: largest first, dates in calendar order.
 PUBLISH_ORDER = {
-    "customer_dimension": [F.col("total_sales").desc_nulls_first(), F.col("customer_id").asc()],
-    "geography_dimension": [F.col("geography_id").asc()],
-    "shipping_dimension": [F.col("shipping_id").asc()],
-    "date_dimension": [F.col("date_value").asc()],
+    "customer_dimension": [("total_sales", "desc"), ("customer_id", "asc")],
+    "geography_dimension": [("geography_id", "asc")],
+    "shipping_dimension": [("shipping_id", "asc")],
+    "date_dimension": [("date_value", "asc")],
 }
 
 
 def ordered_dimension(dim: DataFrame, name: str) -> DataFrame:
     """A dimension sorted for publication (a distributed range sort)."""
     order = PUBLISH_ORDER.get(name)
-    return dim.orderBy(*order) if order else dim
+    if not order:
+        return dim
+    cols = [F.col(c).desc_nulls_first() if how == "desc" else F.col(c).asc_nulls_first() for c, how in order]
+    return dim.orderBy(*cols)
