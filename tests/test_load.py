@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,7 +83,6 @@ def test_gate_failure_leaves_table_unchanged(spark, small_dir):
     table = "raw_data.extract_test"
     spark.sql("CREATE DATABASE IF NOT EXISTS raw_data")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    accepted, _ = csv_extract.read_extract(ex)
     clean = ex.where(F.col("line_no") <= 3)
     first = L.load_extract(clean, table)
     n = first.count()
@@ -93,7 +91,6 @@ def test_gate_failure_leaves_table_unchanged(spark, small_dir):
     with pytest.raises(ValueError):
         L.load_extract(dirty, table)
     assert spark.table(table).count() == n
-    del accepted
 
 
 def test_reconciled_reload_replaces(spark, small_dir):
