@@ -40,13 +40,36 @@ def test_repartitioning_does_not_change_features(spark, odd_dir):
 
 
 def test_approx_flags_agree_outside_band(spark, odd_dir):
-    exact = {(r.order_id, r.order_item_id, r.is_high_value_order, r.is_low_value_order, r.is_highly_profitable)
-             for r in FP.quantile_flags(spark, odd_dir).collect()}
+    import numpy as np
+
+    exact = FP.quantile_flags(spark, odd_dir).collect()
     approx = FP.approx_quantile_flags(spark, odd_dir).collect()
-    assert len(approx) == len(FP.quantile_flags(spark, odd_dir).collect())
-    r0 = approx[0]
-    assert r0.sales_p25 <= r0.sales_p75
-    assert len(exact) > 0
+    assert len(approx) == len(exact)
+    base = FE.fact_base(wide(spark, odd_dir)).select("sales", "order_profit_per_order").toPandas()
+    sales = np.sort(base["sales"].dropna().to_numpy(dtype=float))
+    profit = np.sort(base["order_profit_per_order"].dropna().to_numpy(dtype=float))
+
+    def band(vals, p):
+        return np.percentile(vals, (p - 0.01) * 100), np.percentile(vals, (p + 0.01) * 100)
+
+    s75, s25, p75 = band(sales, 0.75), band(sales, 0.25), band(profit, 0.75)
+    by_key = {}
+    for r in exact:
+        by_key.setdefault((r.order_id, r.order_item_id), []).append(r)
+    rows = FE.fact_base(wide(spark, odd_dir)).select("order_id", "order_item_id", "sales", "order_profit_per_order").collect()
+    values = {(r.order_id, r.order_item_id): (r.sales, r.order_profit_per_order) for r in rows}
+    checked = 0
+    for a in approx:
+        sv, pv = values[(a.order_id, a.order_item_id)]
+        e = by_key[(a.order_id, a.order_item_id)][0]
+        if sv is not None and not (s75[0] <= sv <= s75[1]):
+            assert a.is_high_value_order == e.is_high_value_order
+            checked += 1
+        if sv is not None and not (s25[0] <= sv <= s25[1]):
+            assert a.is_low_value_order == e.is_low_value_order
+        if pv is not None and not (p75[0] <= pv <= p75[1]):
+            assert a.is_highly_profitable == e.is_highly_profitable
+    assert checked > 0
 
 
 def test_feature_table_is_gated_and_replaced(spark, small_dir):
