@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import dimensions as dims
@@ -96,7 +97,8 @@ def shipping_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _star(spark: SparkSession, data_dir: str, preserve_grain: bool) -> DataFrame:
     raw = raw_lines(spark, data_dir)
-    dlv = delivery(spark, data_dir)
+    # The delivery lines feed the fact and two dimensions: compute them once.
+    dlv = delivery(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return facts.star_fact(
         dlv,
         dims.date_dimension(raw),
