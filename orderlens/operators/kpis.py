@@ -137,3 +137,20 @@ def shipping_mode_trend(delivery: DataFrame) -> DataFrame:
             exact_mean(F.col("shipping_delay_days")).alias("avg_delay_days"),
         )
     )
+
+
+def regional_weekly_late_risk(fact: DataFrame) -> DataFrame:
+    """Per order region and week (starting Monday): lines and late-delivery percentage.
+
+    Regions whose deliveries degrade show up as a rising weekly late share.
+    """
+    lines = F.count(F.lit(1))
+    week = F.to_date(F.date_trunc("week", F.col("order_date")))
+    return (
+        fact.withColumn("week_start", week)
+        .groupBy("order_region", "week_start")
+        .agg(
+            lines.alias("lines"),
+            percentage(F.count_if(F.col("late_delivery_risk") == 1), lines).alias("late_pct"),
+        )
+    )

@@ -322,3 +322,11 @@ SELECT shipping_mode, strftime(order_date, '%Y-%m') AS year_month, count(*) AS l
   CAST(sum(shipping_delay_days) AS DOUBLE) / count(shipping_delay_days) AS avg_delay_days
 FROM d GROUP BY 1, 2
 """
+
+
+LATE_RISK_BY_REGION_WEEK_SQL = f"""
+WITH fact AS ({WIDE_FACT_SQL})
+SELECT order_region, CAST(date_trunc('week', order_date) AS DATE) AS week_start, count(*) AS lines,
+  CAST(round(CAST(100.0 * count(*) FILTER (WHERE late_delivery_risk = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS late_pct
+FROM fact GROUP BY 1, 2
+"""

@@ -126,3 +126,8 @@ def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_mode_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly on-time and late shares per shipping mode."""
     return kpis.shipping_mode_trend(delivery(spark, data_dir))
+
+
+def late_risk_by_region_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly late-delivery percentage per order region."""
+    return kpis.regional_weekly_late_risk(wide(spark, data_dir))

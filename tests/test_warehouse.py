@@ -27,6 +27,7 @@ CASES = [
     ("star_fact_preserved_grain", S.STAR_FACT_PRESERVED_GRAIN_SQL),
     ("segment_kpis", S.SEGMENT_KPIS_SQL),
     ("shipping_mode_trend", S.SHIPPING_MODE_TREND_SQL),
+    ("late_risk_by_region_week", S.LATE_RISK_BY_REGION_WEEK_SQL),
 ]
 
 
