@@ -154,3 +154,34 @@ def regional_weekly_late_risk(fact: DataFrame) -> DataFrame:
             percentage(F.count_if(F.col("late_delivery_risk") == 1), lines).alias("late_pct"),
         )
     )
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, followed month by month.
+
+    For each cohort month and later order month: active customers, distinct
+    orders, lines and exact sales, and the months since the cohort started.
+    The first-order month is one row per customer, joined back to the lines
+    on the customer id (a shuffled join; adaptive execution splits a
+    customer with a very large share of lines).
+    """
+    firsts = (
+        fact.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("order_date").alias("_first"))
+    )
+    lines = fact.where(F.col("customer_id").isNotNull()).join(firsts, "customer_id")
+    cohort = F.date_trunc("month", F.col("_first")).cast("date")
+    month = F.date_trunc("month", F.col("order_date")).cast("date")
+    return (
+        lines.select(cohort.alias("cohort_month"), month.alias("order_month"), "customer_id", "order_id", "sales")
+        .groupBy("cohort_month", "order_month")
+        .agg(
+            F.countDistinct("customer_id").alias("active_customers"),
+            F.countDistinct("order_id").alias("orders"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("sales").cast("decimal(20,2)").alias("sales"),
+        )
+        .withColumn("months_since_first", F.months_between("order_month", "cohort_month").cast("int"))
+        .select("cohort_month", "order_month", "months_since_first", "active_customers", "orders", "lines", "sales")
+    )

@@ -330,3 +330,17 @@ SELECT order_region, CAST(date_trunc('week', order_date) AS DATE) AS week_start,
   CAST(round(CAST(100.0 * count(*) FILTER (WHERE late_delivery_risk = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS late_pct
 FROM fact GROUP BY 1, 2
 """
+
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH fact AS ({WIDE_FACT_SQL}),
+f AS (SELECT customer_id, min(order_date) AS first_date FROM fact WHERE customer_id IS NOT NULL GROUP BY 1),
+l AS (SELECT CAST(date_trunc('month', f.first_date) AS DATE) AS cohort_month,
+        CAST(date_trunc('month', fact.order_date) AS DATE) AS order_month, fact.customer_id, fact.order_id, fact.sales
+      FROM fact JOIN f USING (customer_id))
+SELECT cohort_month, order_month,
+  CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS months_since_first,
+  count(DISTINCT customer_id) AS active_customers, count(DISTINCT order_id) AS orders, count(*) AS lines,
+  CAST(sum(sales) AS DECIMAL(20,2)) AS sales
+FROM l GROUP BY 1, 2
+"""

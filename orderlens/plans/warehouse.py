@@ -131,3 +131,8 @@ def shipping_mode_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_risk_by_region_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly late-delivery percentage per order region."""
     return kpis.regional_weekly_late_risk(wide(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly activity of customers grouped by their first order month."""
+    return kpis.customer_cohorts(wide(spark, data_dir))

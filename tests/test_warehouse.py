@@ -28,6 +28,7 @@ CASES = [
     ("segment_kpis", S.SEGMENT_KPIS_SQL),
     ("shipping_mode_trend", S.SHIPPING_MODE_TREND_SQL),
     ("late_risk_by_region_week", S.LATE_RISK_BY_REGION_WEEK_SQL),
+    ("customer_cohorts", S.CUSTOMER_COHORTS_SQL),
 ]
 
 
