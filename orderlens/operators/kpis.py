@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import year_month
@@ -77,8 +77,6 @@ def sales_by_region(raw: DataFrame) -> DataFrame:
     Ties are ranked by region name.  The ranking window runs over the
     aggregated regions only, never over lines.
     """
-    from pyspark.sql import Window
-
     totals = (
         raw.where(F.col("order_region").isNotNull())
         .groupBy("order_region")
@@ -185,3 +183,23 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
         .withColumn("months_since_first", F.months_between("order_month", "cohort_month").cast("int"))
         .select("cohort_month", "order_month", "months_since_first", "active_customers", "orders", "lines", "sales")
     )
+
+
+def carrier_delay_distribution(delivery: DataFrame) -> DataFrame:
+    """Per shipping mode, lines at each delay (real minus scheduled days) and their share.
+
+    The shares within a mode add up to 100; they guide the delivery promise
+    to make per mode.  Lines with an unknown mode or delay are left out.
+    """
+    counts = (
+        delivery.where(F.col("shipping_mode").isNotNull() & F.col("shipping_delay_days").isNotNull())
+        .groupBy("shipping_mode", "shipping_delay_days")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    per_mode = Window.partitionBy("shipping_mode")
+    return counts.select(
+        "shipping_mode",
+        "shipping_delay_days",
+        "lines",
+        (F.col("lines") * 100.0 / F.sum("lines").over(per_mode)).alias("pct_of_mode"),
+    )

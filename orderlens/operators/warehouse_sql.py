@@ -344,3 +344,13 @@ SELECT cohort_month, order_month,
   CAST(sum(sales) AS DECIMAL(20,2)) AS sales
 FROM l GROUP BY 1, 2
 """
+
+
+CARRIER_DELAY_DISTRIBUTION_SQL = f"""
+WITH d AS ({DELIVERY_PERFORMANCE_SQL}),
+c AS (SELECT shipping_mode, shipping_delay_days, count(*) AS lines FROM d
+      WHERE shipping_mode IS NOT NULL AND shipping_delay_days IS NOT NULL GROUP BY 1, 2)
+SELECT shipping_mode, shipping_delay_days, lines,
+  lines * 100.0 / sum(lines) OVER (PARTITION BY shipping_mode) AS pct_of_mode
+FROM c
+"""

@@ -136,3 +136,8 @@ def late_risk_by_region_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly activity of customers grouped by their first order month."""
     return kpis.customer_cohorts(wide(spark, data_dir))
+
+
+def carrier_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay distribution per shipping mode."""
+    return kpis.carrier_delay_distribution(delivery(spark, data_dir))

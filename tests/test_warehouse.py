@@ -29,6 +29,7 @@ CASES = [
     ("shipping_mode_trend", S.SHIPPING_MODE_TREND_SQL),
     ("late_risk_by_region_week", S.LATE_RISK_BY_REGION_WEEK_SQL),
     ("customer_cohorts", S.CUSTOMER_COHORTS_SQL),
+    ("carrier_delay_distribution", S.CARRIER_DELAY_DISTRIBUTION_SQL),
 ]
 
 
