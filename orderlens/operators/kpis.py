@@ -203,3 +203,19 @@ def carrier_delay_distribution(delivery: DataFrame) -> DataFrame:
         "lines",
         (F.col("lines") * 100.0 / F.sum("lines").over(per_mode)).alias("pct_of_mode"),
     )
+
+
+def product_return_rates(staged: DataFrame) -> DataFrame:
+    """Per product, lines, returned lines (negative sales), their share and value.
+
+    Returns show up in the extracts as lines with negative sales; the share
+    and value per product support catalogue quality reviews.
+    """
+    lines = F.count(F.lit(1))
+    returned = F.col("sales") < 0
+    return staged.groupBy("product_card_id", "product_name").agg(
+        lines.alias("lines"),
+        F.count_if(returned).alias("returned_lines"),
+        percentage(F.count_if(returned), lines).alias("return_pct"),
+        F.coalesce(F.sum(F.when(returned, F.col("sales"))), F.lit(0)).cast("decimal(20,2)").alias("returned_sales"),
+    )

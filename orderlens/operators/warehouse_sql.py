@@ -354,3 +354,13 @@ SELECT shipping_mode, shipping_delay_days, lines,
   lines * 100.0 / sum(lines) OVER (PARTITION BY shipping_mode) AS pct_of_mode
 FROM c
 """
+
+
+PRODUCT_RETURN_RATES_SQL = f"""
+WITH staged AS ({STAGED_ORDERS_SQL})
+SELECT product_card_id, product_name, count(*) AS lines,
+  count(*) FILTER (WHERE sales < 0) AS returned_lines,
+  CAST(round(CAST(100.0 * count(*) FILTER (WHERE sales < 0) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS return_pct,
+  CAST(coalesce(sum(CASE WHEN sales < 0 THEN sales END), 0) AS DECIMAL(20,2)) AS returned_sales
+FROM staged GROUP BY 1, 2
+"""

@@ -141,3 +141,8 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay distribution per shipping mode."""
     return kpis.carrier_delay_distribution(delivery(spark, data_dir))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned-line share and value per product."""
+    return kpis.product_return_rates(staged(spark, data_dir))

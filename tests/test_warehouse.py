@@ -30,6 +30,7 @@ CASES = [
     ("late_risk_by_region_week", S.LATE_RISK_BY_REGION_WEEK_SQL),
     ("customer_cohorts", S.CUSTOMER_COHORTS_SQL),
     ("carrier_delay_distribution", S.CARRIER_DELAY_DISTRIBUTION_SQL),
+    ("product_return_rates", S.PRODUCT_RETURN_RATES_SQL),
 ]
 
 
