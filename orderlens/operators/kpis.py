@@ -219,3 +219,24 @@ def product_return_rates(staged: DataFrame) -> DataFrame:
         percentage(F.count_if(returned), lines).alias("return_pct"),
         F.coalesce(F.sum(F.when(returned, F.col("sales"))), F.lit(0)).cast("decimal(20,2)").alias("returned_sales"),
     )
+
+
+def order_fulfilment(fact: DataFrame) -> DataFrame:
+    """Per market and order month: orders, orders with every line on time, and their share.
+
+    Lines are first rolled up to their order (grouped with the order's
+    market and month), so an order counts as on time only when all of its
+    lines are.
+    """
+    per_order = (
+        fact.where(F.col("order_id").isNotNull())
+        .withColumn("year_month", year_month(F.col("order_date")))
+        .groupBy("market", "year_month", "order_id")
+        .agg(F.min("is_on_time").alias("_all_on_time"))
+    )
+    orders = F.count(F.lit(1))
+    return per_order.groupBy("market", "year_month").agg(
+        orders.alias("orders"),
+        F.count_if(F.col("_all_on_time") == 1).alias("fully_on_time_orders"),
+        percentage(F.count_if(F.col("_all_on_time") == 1), orders).alias("fully_on_time_pct"),
+    )

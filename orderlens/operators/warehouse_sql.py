@@ -364,3 +364,14 @@ SELECT product_card_id, product_name, count(*) AS lines,
   CAST(coalesce(sum(CASE WHEN sales < 0 THEN sales END), 0) AS DECIMAL(20,2)) AS returned_sales
 FROM staged GROUP BY 1, 2
 """
+
+
+ORDER_FULFILMENT_SQL = f"""
+WITH fact AS ({WIDE_FACT_SQL}),
+o AS (SELECT market, strftime(order_date, '%Y-%m') AS year_month, order_id, min(is_on_time) AS all_on_time
+      FROM fact WHERE order_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT market, year_month, count(*) AS orders,
+  count(*) FILTER (WHERE all_on_time = 1) AS fully_on_time_orders,
+  CAST(round(CAST(100.0 * count(*) FILTER (WHERE all_on_time = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS fully_on_time_pct
+FROM o GROUP BY 1, 2
+"""

@@ -146,3 +146,8 @@ def carrier_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned-line share and value per product."""
     return kpis.product_return_rates(staged(spark, data_dir))
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders with every line on time, per market and month."""
+    return kpis.order_fulfilment(wide(spark, data_dir))

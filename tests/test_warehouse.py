@@ -31,6 +31,7 @@ CASES = [
     ("customer_cohorts", S.CUSTOMER_COHORTS_SQL),
     ("carrier_delay_distribution", S.CARRIER_DELAY_DISTRIBUTION_SQL),
     ("product_return_rates", S.PRODUCT_RETURN_RATES_SQL),
+    ("order_fulfilment", S.ORDER_FULFILMENT_SQL),
 ]
 
 
