@@ -240,3 +240,36 @@ def order_fulfilment(fact: DataFrame) -> DataFrame:
         F.count_if(F.col("_all_on_time") == 1).alias("fully_on_time_orders"),
         percentage(F.count_if(F.col("_all_on_time") == 1), orders).alias("fully_on_time_pct"),
     )
+
+
+def repeat_purchase_gap(staged: DataFrame) -> DataFrame:
+    """Per customer segment, how many days pass between a customer's consecutive orders.
+
+    Orders are first reduced to (segment, customer, day) with the number of
+    distinct orders that day, so the per-customer window runs over distinct
+    days (bounded by the calendar), never over a customer's raw lines.  A
+    day with k orders adds k - 1 gaps of zero days.
+    """
+    days = (
+        staged.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
+        .groupBy("customer_segment", "customer_id", "order_date")
+        .agg(F.countDistinct("order_id").alias("orders"))
+    )
+    w = Window.partitionBy("customer_segment", "customer_id").orderBy("order_date")
+    gaps_between = days.select(
+        "customer_segment",
+        F.datediff("order_date", F.lag("order_date").over(w)).alias("gap_days"),
+        F.lit(1).cast("bigint").alias("n"),
+    ).where(F.col("gap_days").isNotNull())
+    same_day = days.where(F.col("orders") > 1).select(
+        "customer_segment", F.lit(0).alias("gap_days"), (F.col("orders") - 1).cast("bigint").alias("n")
+    )
+    counts = gaps_between.unionByName(same_day).groupBy("customer_segment", "gap_days").agg(
+        F.sum("n").alias("gaps")
+    )
+    return counts.select(
+        "customer_segment",
+        F.col("gap_days").cast("int").alias("gap_days"),
+        "gaps",
+        (F.col("gaps") * 100.0 / F.sum("gaps").over(Window.partitionBy("customer_segment"))).alias("pct_of_segment"),
+    )

@@ -375,3 +375,16 @@ SELECT market, year_month, count(*) AS orders,
   CAST(round(CAST(100.0 * count(*) FILTER (WHERE all_on_time = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS fully_on_time_pct
 FROM o GROUP BY 1, 2
 """
+
+
+REPEAT_PURCHASE_GAP_SQL = f"""
+WITH staged AS ({STAGED_ORDERS_SQL}),
+o AS (SELECT DISTINCT customer_segment, customer_id, order_id, order_date FROM staged
+      WHERE customer_id IS NOT NULL AND order_id IS NOT NULL),
+g AS (SELECT customer_segment, order_date - lag(order_date) OVER (
+        PARTITION BY customer_segment, customer_id ORDER BY order_date, order_id) AS gap_days FROM o),
+c AS (SELECT customer_segment, CAST(gap_days AS INTEGER) AS gap_days, count(*) AS gaps FROM g
+      WHERE gap_days IS NOT NULL GROUP BY 1, 2)
+SELECT customer_segment, gap_days, gaps, gaps * 100.0 / sum(gaps) OVER (PARTITION BY customer_segment) AS pct_of_segment
+FROM c
+"""

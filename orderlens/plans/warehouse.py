@@ -151,3 +151,8 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of orders with every line on time, per market and month."""
     return kpis.order_fulfilment(wide(spark, data_dir))
+
+
+def repeat_purchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of days between consecutive orders per customer segment."""
+    return kpis.repeat_purchase_gap(staged(spark, data_dir))

@@ -32,6 +32,7 @@ CASES = [
     ("carrier_delay_distribution", S.CARRIER_DELAY_DISTRIBUTION_SQL),
     ("product_return_rates", S.PRODUCT_RETURN_RATES_SQL),
     ("order_fulfilment", S.ORDER_FULFILMENT_SQL),
+    ("repeat_purchase_gap", S.REPEAT_PURCHASE_GAP_SQL),
 ]
 
 
