@@ -5,6 +5,9 @@ from orderlens.sources.schema import LINE_KEY, RAW_COLUMN_NAMES
 
 _PAYLOAD = [c for c in RAW_COLUMN_NAMES if c not in LINE_KEY]
 _COLS = ", ".join(_PAYLOAD)
+# Versions still tied are ordered by the whole row, largest first, so the
+# statement always picks one row; the merge breaks such ties the same way.
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in _PAYLOAD)
 
 CURRENT_LINES_SQL = f"""
 WITH v AS (
@@ -18,7 +21,8 @@ r AS (SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY
         arrived_at DESC NULLS LAST, arrival_id DESC NULLS LAST,
         CASE WHEN is_arrival = 0 THEN days_for_shipping_real END DESC NULLS LAST,
         CASE WHEN is_arrival = 0 THEN late_delivery_risk END DESC NULLS LAST,
-        CASE WHEN is_arrival = 0 THEN delivery_status END DESC NULLS LAST) AS rn FROM v)
+        CASE WHEN is_arrival = 0 THEN delivery_status END DESC NULLS LAST,
+        {_TIE_BREAK}) AS rn FROM v)
 SELECT order_id, order_item_id, version_source, arrived_at, {_COLS} FROM r WHERE rn = 1
 """
 

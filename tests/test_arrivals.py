@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.incremental import DailyMetrics, full_rebuild
@@ -87,12 +88,14 @@ def test_incremental_equals_rebuild(spark, odd_dir, scratch_dir):
     assert _rows(m.read()) == want
 
 
-def test_jobs_match_sql(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_jobs_match_sql(spark, request, folder):
     from oracle import assert_same_rows, duck
 
     from orderlens.operators import upsert_sql as U
     from orderlens.plans import arrivals as A
 
-    con = duck(small_dir)
-    assert_same_rows(A.arrivals_upsert(spark, small_dir), con, U.ARRIVALS_UPSERT_SQL)
-    assert_same_rows(A.incremental_daily_metrics(spark, small_dir), con, U.INCREMENTAL_DAILY_METRICS_SQL)
+    data_dir = request.getfixturevalue(folder)
+    con = duck(data_dir)
+    assert_same_rows(A.arrivals_upsert(spark, data_dir), con, U.ARRIVALS_UPSERT_SQL)
+    assert_same_rows(A.incremental_daily_metrics(spark, data_dir), con, U.INCREMENTAL_DAILY_METRICS_SQL)
