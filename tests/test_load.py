@@ -124,3 +124,22 @@ def test_csv_files_reader(spark, scratch_dir):
     assert good.product_name == 'Desk, "Oak"' and good.customer_lname == "Muñoz"
     assert good.sales is None and good.order_id == 1
     assert [r for r in df if r.malformed][0].order_id is None
+
+
+def test_tables_left_by_an_earlier_run_are_replaced(spark):
+    """Files at a table's location that the catalog does not know (an earlier session's output)."""
+    from orderlens.sources import warehouse_io
+
+    table = "analytics.left_over_test"
+    path = warehouse_io.table_location(spark, table)
+    spark.range(5).write.mode("overwrite").parquet(path)
+    spark.sql("CREATE DATABASE IF NOT EXISTS analytics")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    warehouse_io.replace_table(spark.range(3), table)
+    assert spark.table(table).count() == 3
+    loaded = "raw_data.left_over_load"
+    spark.range(4).write.mode("overwrite").parquet(warehouse_io.table_location(spark, loaded))
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw_data")
+    spark.sql(f"DROP TABLE IF EXISTS {loaded}")
+    assert warehouse_io.full_refresh_load(spark.range(7), loaded) == 7
+    assert warehouse_io.read_back_count(spark, loaded) == 7
