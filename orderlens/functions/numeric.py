@@ -21,22 +21,13 @@ def exact_mean(c: Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c))
 
 
-def share(flag_condition: Column, total: Column | None = None) -> Column:
-    """Share (0 to 1) of rows meeting a condition among all rows of the group."""
-    hits = F.count_if(flag_condition)
-    return F.try_divide(hits.cast("double"), total if total is not None else F.count(F.lit(1)))
-
-
 def percentage(part: Column, whole: Column, places: int = 2) -> Column:
-    """100 x part / whole rounded half away from zero, as double; null if whole is 0.
+    """100 x part / whole of two counts, rounded once, half away from zero; null if whole is 0.
 
-    The division runs on decimals so that a true half is rounded away from
-    zero exactly, not at the mercy of binary floating point.
+    Whole-number arithmetic decides the last digit, so no earlier rounding or
+    binary fraction can tip it.
     """
-    ratio = F.try_divide(part.cast("decimal(38,0)") * F.lit(100), whole.cast("decimal(38,0)"))
-    return F.round(ratio, places).cast("double")
-
-
-def round_half_up(c: Column, places: int = 2) -> Column:
-    """Round half away from zero (Spark's ``round``), keeping the input type."""
-    return F.round(c, places)
+    part, whole = part.cast("decimal(24,0)"), whole.cast("decimal(24,0)")
+    doubled = F.abs(part) * F.lit(200 * 10**places) + whole
+    units = F.when(whole != 0, F.call_function("div", doubled, F.when(whole != 0, whole * 2)))
+    return F.signum(part) * units.cast("double") / float(10**places)

@@ -8,7 +8,6 @@ taken from a separate frame (e.g. a training split) to avoid leaking labels.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from orderlens.functions.rules import flag
 from orderlens.operators.joins import lookup_join
 from orderlens.operators.partitioning import spread
 from orderlens.operators.quantiles import percentile_cutoffs
+from orderlens.sources.intermediate import stored
 
 MONEY = ("sales", "order_profit_per_order", "benefit_per_order")
 
@@ -233,9 +233,9 @@ def feature_table(fact: DataFrame, approx_accuracy: int | None = None) -> DataFr
     All statistics come from the whole fact.  The result does not depend on
     how the input is partitioned.  The fact is read by several statistics
     (percentiles, codes, customer and region aggregates), so its feature
-    base is persisted once instead of being recomputed for each of them.
+    base is stored once instead of being recomputed for each of them.
     """
-    base = spread(fact_base(fact)).persist(StorageLevel.MEMORY_AND_DISK)
+    base = stored(spread(fact_base(fact)), "feature-base")
     df = (
         base.transform(temporal_features)
         .transform(financial_features)
@@ -247,7 +247,3 @@ def feature_table(fact: DataFrame, approx_accuracy: int | None = None) -> DataFr
         .transform(interaction_features)
     )
     return df.select(*FACT_FEATURE_COLUMNS, *DERIVED_FEATURE_COLUMNS)
-
-
-def key_columns(extra: list[str] | None = None) -> list[Column]:
-    return [F.col("order_id"), F.col("order_item_id")] + [F.col(c) for c in (extra or [])]

@@ -1,13 +1,12 @@
 """Incrementally maintained daily line count and sales per order date.
 
-The first run builds the table from the current base lines.  Each later run
-merges only the arrival batches not yet applied: the replaced versions of
-the touched lines are subtracted from their old days and the new versions
-added to their new days, so a restated line moves between days and is never
-counted twice.  The table is partitioned by order month and only months
-holding a touched day are rewritten (their other days keep their values).
-A day whose count drops to zero keeps a zero row in storage and is hidden
-when the table is read.
+The first run builds the table from the current base lines. Each later run
+merges only the arrival batches not yet applied, and computes the days that the
+touched lines belonged to or belong to now anew from the current lines. Those
+days are noted before anything changes, so a run that fails can be repeated.
+The table is partitioned by day; other days keep their files. A day whose last
+line moves away keeps a zero row in storage and is hidden when the table is
+read.
 """
 
 from __future__ import annotations
@@ -21,22 +20,18 @@ from orderlens.functions.dates import parse_date
 from orderlens.functions.numeric import to_money
 from orderlens.operators.upsert import LineStore
 
-METRICS_SCHEMA = "order_date date, n_lines bigint, total_sales decimal(20,2)"
+METRICS_SCHEMA = "n_lines bigint, total_sales decimal(20,2), order_date date"
 
 
-def _month():
-    return F.date_format(F.col("order_date"), "yyyy-MM")
-
-
-def staged_contributions(lines: DataFrame, sign: int = 1) -> DataFrame:
-    """Per order date, the signed line count and exact sales of staged lines."""
+def staged_contributions(lines: DataFrame) -> DataFrame:
+    """Per order date, the line count and exact sales of staged lines."""
     d = parse_date(F.col("order_date_dateorders"))
     staged = lines.where(F.col("order_id").isNotNull()).select(
         d.alias("order_date"), to_money(F.col("sales")).alias("sales")
     ).where(F.col("order_date").isNotNull())
     return staged.groupBy("order_date").agg(
-        (F.count(F.lit(1)) * sign).cast("bigint").alias("n_lines"),
-        (F.coalesce(F.sum("sales"), F.lit(0)) * sign).cast("decimal(20,2)").alias("total_sales"),
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(20,2)").alias("total_sales"),
     )
 
 
@@ -48,59 +43,50 @@ class DailyMetrics:
         self.path = path.rstrip("/")
         self.store = LineStore(spark, posixpath.join(self.path, "store"), buckets)
         self.table_path = posixpath.join(self.path, "daily")
+        self.days_path = posixpath.join(self.path, "touched_days")
 
     def build(self, raw: DataFrame) -> None:
         """First run: current base lines, then every day's metrics."""
         self.store.create(raw)
-        daily = staged_contributions(self.store.lines()).withColumn("order_month", _month())
-        daily.write.mode("overwrite").partitionBy("order_month").parquet(self.table_path)
-
-    def read(self) -> DataFrame:
-        """The table as users see it: days with at least one line."""
-        return (
-            self.spark.read.parquet(self.table_path)
-            .where(F.col("n_lines") > 0)
-            .select("order_date", "n_lines", "total_sales")
-        )
+        self._write(staged_contributions(self.store.lines()), "static")
 
-    def update(self, arrivals: DataFrame) -> int:
-        """Later run: merge new batches and rewrite the touched days; returns days rewritten."""
-        applied = self.store.apply(arrivals)
-        if applied is None:
-            return 0
-        old, changed_keys = applied
-        new_versions = self.store.lines().join(changed_keys, ["order_id", "order_item_id"], "left_semi")
-        delta = staged_contributions(old, -1).unionByName(staged_contributions(new_versions, 1))
-        delta = delta.groupBy("order_date").agg(
-            F.sum("n_lines").alias("n_lines"), F.sum("total_sales").alias("total_sales")
-        )
-        stored = self.spark.read.parquet(self.table_path)
-        expected = [f.simpleString() for f in self.spark.createDataFrame([], METRICS_SCHEMA).schema.fields]
-        actual = [
-            f.simpleString() for f in stored.select("order_date", "n_lines", "total_sales").schema.fields
-        ]
-        if expected != actual:
-            raise ValueError(f"daily metrics schema changed: {actual} != {expected}")
-        months = [r.order_month for r in delta.select(_month().alias("order_month")).distinct().collect()]
-        before = stored.where(F.col("order_month").isin(months))
-        updated = (
-            before.select("order_date", "n_lines", F.col("total_sales").cast("decimal(20,2)"))
-            .unionByName(delta.select("order_date", "n_lines", F.col("total_sales").cast("decimal(20,2)")))
-            .groupBy("order_date")
-            .agg(
-                F.sum("n_lines").cast("bigint").alias("n_lines"),
-                F.sum("total_sales").cast("decimal(20,2)").alias("total_sales"),
-            )
-            .withColumn("order_month", _month())
-            .checkpoint(eager=True)
-        )
+    def _write(self, daily: DataFrame, replace: str) -> None:
+        """Replace the whole table (static) or only the days given (dynamic)."""
         (
-            updated.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_month")
+            daily.select("n_lines", "total_sales", "order_date")
+            .repartition("order_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", replace)
+            .partitionBy("order_date")
             .parquet(self.table_path)
         )
-        return updated.count()
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(METRICS_SCHEMA).parquet(self.table_path)
+
+    def read(self) -> DataFrame:
+        """The table as users see it: days with at least one line."""
+        return self._stored().where(F.col("n_lines") > 0).select("order_date", "n_lines", "total_sales")
+
+    def update(self, arrivals: DataFrame) -> bool:
+        """Later run: merge new batches and rewrite the touched days; False when there is nothing new."""
+        unit = self.store.unit
+
+        def note_days(versions: DataFrame, batch_ids: list[int]) -> None:
+            days = versions.select(parse_date(F.col("order_date_dateorders")).alias("order_date"))
+            days = days.where(F.col("order_date").isNotNull()).distinct()
+            days.withColumn(unit, F.lit(max(batch_ids)).cast("bigint")).write.mode("append").parquet(self.days_path)
+
+        def rewrite_days() -> None:
+            applied = self.spark.read.parquet(self.store.applied_path)
+            days = self.spark.read.parquet(self.days_path).join(applied, unit, "left_anti").select("order_date").distinct()
+            fresh = days.join(staged_contributions(self.store.lines()), "order_date", "left")
+            self._write(fresh.withColumns({
+                "n_lines": F.coalesce("n_lines", F.lit(0)).cast("bigint"),
+                "total_sales": F.coalesce("total_sales", F.lit(0)).cast("decimal(20,2)"),
+            }), "dynamic")
+
+        return self.store.apply(arrivals, before=note_days, after=rewrite_days)
 
 
 def full_rebuild(lines: DataFrame) -> DataFrame:

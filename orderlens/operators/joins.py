@@ -1,31 +1,16 @@
-"""Join helpers: dimension lookups with a checked broadcast."""
+"""Join helpers: dimension lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (rows) that a lookup join ships to every task.  A
-# dimension row is a few dozen bytes, so this stays far below executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def lookup_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: list[str],
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-    how: str = "left",
-) -> DataFrame:
+def lookup_join(facts: DataFrame, dim: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Left-join a dimension to a fact table on equal keys.
 
-    The dimension is counted first; only a dimension within
-    ``max_broadcast_rows`` is broadcast, so the fact table is never shuffled
-    for it and a hot key cannot skew a task.  A larger dimension falls back to
-    a shuffled join, where AQE splits skewed partitions.  Null keys never
-    match, as in SQL.
+    Adaptive execution measures the dimension in bytes while the query runs
+    and broadcasts it below ``spark.sql.autoBroadcastJoinThreshold``; a larger
+    one meets the facts in a shuffled join, whose skewed partitions it splits.
+    Null keys never match, as in SQL.
     """
-    dim = dim.cache()
-    if dim.count() <= max_broadcast_rows:
-        dim = F.broadcast(dim)
     return facts.join(dim, on=on, how=how)

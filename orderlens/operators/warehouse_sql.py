@@ -78,9 +78,9 @@ _KPI_MEASURES_SQL = """
   CAST(sum(benefit_per_order) AS DECIMAL(20,2)) AS total_benefit,
   CAST(sum(days_for_shipping_real) AS DOUBLE) / count(days_for_shipping_real) AS avg_shipping_days,
   CAST(sum(shipping_delay_days) AS DOUBLE) / count(shipping_delay_days) AS avg_delay_days,
-  CAST(round(CAST(100.0 * count(*) FILTER (WHERE is_on_time = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS on_time_delivery_rate,
-  CAST(round(CAST(100.0 * count(*) FILTER (WHERE late_delivery_risk = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS late_delivery_risk_rate,
-  CAST(round(CAST(100.0 * count(*) FILTER (WHERE is_profitable = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS profitable_orders_rate,
+  CAST((20000 * count(*) FILTER (WHERE is_on_time = 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS on_time_delivery_rate,
+  CAST((20000 * count(*) FILTER (WHERE late_delivery_risk = 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS late_delivery_risk_rate,
+  CAST((20000 * count(*) FILTER (WHERE is_profitable = 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS profitable_orders_rate,
   sum(CASE WHEN performance_score = 'Excellent' THEN 1 ELSE 0 END) AS excellent_orders,
   sum(CASE WHEN performance_score = 'Good' THEN 1 ELSE 0 END) AS good_orders,
   sum(CASE WHEN performance_score = 'Average' THEN 1 ELSE 0 END) AS average_orders,
@@ -228,7 +228,7 @@ SELECT CAST(row_number() OVER (ORDER BY m.s DESC NULLS FIRST, loc.order_city NUL
   coalesce(m.total_customers, 0) AS total_customers, coalesce(m.total_orders, 0) AS total_orders,
   CAST(m.s AS DECIMAL(20,2)) AS total_sales,
   CAST(round(CAST(CAST(m.s AS DOUBLE) / m.sn AS DECIMAL(38,6)), 2) AS DECIMAL(20,2)) AS avg_order_value,
-  coalesce(CAST(round(CAST(100.0 * m.late / m.lines AS DECIMAL(38,6)), 2) AS DOUBLE), 0) AS late_delivery_rate_pct,
+  coalesce(CAST((20000 * m.late + m.lines) // (2 * m.lines) AS DOUBLE) / 100, 0) AS late_delivery_rate_pct,
   round(m.delay, 2) AS avg_shipping_delay_days
 FROM loc LEFT JOIN m ON loc.order_city = m.order_city AND loc.order_state = m.order_state
   AND loc.order_country = m.order_country
@@ -240,7 +240,7 @@ s AS (SELECT shipping_mode, delivery_status, count(*) AS total_shipments,
         round(CAST(sum(days_for_shipping_real) AS DOUBLE) / count(days_for_shipping_real), 2) AS avg_delivery_days,
         round(CAST(sum(days_for_shipment_scheduled) AS DOUBLE) / count(days_for_shipment_scheduled), 2) AS avg_scheduled_days,
         round(CAST(sum(shipping_delay_days) AS DOUBLE) / count(shipping_delay_days), 2) AS avg_delay_days,
-        CAST(round(CAST(100.0 * count(*) FILTER (WHERE late_delivery_risk = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS late_risk_rate_pct
+        CAST((20000 * count(*) FILTER (WHERE late_delivery_risk = 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS late_risk_rate_pct
       FROM delivery WHERE shipping_mode IS NOT NULL AND delivery_status IS NOT NULL
       GROUP BY 1, 2)
 SELECT CAST(row_number() OVER (ORDER BY total_shipments DESC, shipping_mode, delivery_status) AS INTEGER)
@@ -317,8 +317,8 @@ FROM fact GROUP BY customer_segment
 SHIPPING_MODE_TREND_SQL = f"""
 WITH d AS ({DELIVERY_PERFORMANCE_SQL})
 SELECT shipping_mode, strftime(order_date, '%Y-%m') AS year_month, count(*) AS lines,
-  CAST(round(CAST(100.0 * count(*) FILTER (WHERE shipping_delay_days <= 0) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS on_time_pct,
-  CAST(round(CAST(100.0 * count(*) FILTER (WHERE late_delivery_risk = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS late_pct,
+  CAST((20000 * count(*) FILTER (WHERE shipping_delay_days <= 0) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS on_time_pct,
+  CAST((20000 * count(*) FILTER (WHERE late_delivery_risk = 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS late_pct,
   CAST(sum(shipping_delay_days) AS DOUBLE) / count(shipping_delay_days) AS avg_delay_days
 FROM d GROUP BY 1, 2
 """
@@ -327,7 +327,7 @@ FROM d GROUP BY 1, 2
 LATE_RISK_BY_REGION_WEEK_SQL = f"""
 WITH fact AS ({WIDE_FACT_SQL})
 SELECT order_region, CAST(date_trunc('week', order_date) AS DATE) AS week_start, count(*) AS lines,
-  CAST(round(CAST(100.0 * count(*) FILTER (WHERE late_delivery_risk = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS late_pct
+  CAST((20000 * count(*) FILTER (WHERE late_delivery_risk = 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS late_pct
 FROM fact GROUP BY 1, 2
 """
 
@@ -360,7 +360,7 @@ PRODUCT_RETURN_RATES_SQL = f"""
 WITH staged AS ({STAGED_ORDERS_SQL})
 SELECT product_card_id, product_name, count(*) AS lines,
   count(*) FILTER (WHERE sales < 0) AS returned_lines,
-  CAST(round(CAST(100.0 * count(*) FILTER (WHERE sales < 0) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS return_pct,
+  CAST((20000 * count(*) FILTER (WHERE sales < 0) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS return_pct,
   CAST(coalesce(sum(CASE WHEN sales < 0 THEN sales END), 0) AS DECIMAL(20,2)) AS returned_sales
 FROM staged GROUP BY 1, 2
 """
@@ -372,7 +372,7 @@ o AS (SELECT market, strftime(order_date, '%Y-%m') AS year_month, order_id, min(
       FROM fact WHERE order_id IS NOT NULL GROUP BY 1, 2, 3)
 SELECT market, year_month, count(*) AS orders,
   count(*) FILTER (WHERE all_on_time = 1) AS fully_on_time_orders,
-  CAST(round(CAST(100.0 * count(*) FILTER (WHERE all_on_time = 1) / count(*) AS DECIMAL(38,6)), 2) AS DOUBLE) AS fully_on_time_pct
+  CAST((20000 * count(*) FILTER (WHERE all_on_time = 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS fully_on_time_pct
 FROM o GROUP BY 1, 2
 """
 

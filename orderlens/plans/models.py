@@ -1,8 +1,8 @@
 """Model jobs: splits, weights, training, evaluation, persistence and batch scoring.
 
-Fitting two 200-tree ensembles is the expensive step, so one training run
-per session and data folder is kept and shared by the jobs below (fit once
-per run); its feature table and splits are cached.
+Fitting two 200-tree ensembles is the expensive step, so the jobs below share
+one training run per session and data folder for as long as its order lines do
+not change.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from orderlens.operators import quality
 from orderlens.plans.features import features
 from orderlens.session import warehouse_dir
 from orderlens.sources import warehouse_io
+from orderlens.sources.tables import read_order_lines
 
 PREDICTIONS_TABLE = "analytics.ml_predictions"
 METRICS_TABLE = "analytics.ml_model_metrics"
@@ -37,6 +38,7 @@ class TrainingRun:
     stratified: DataFrame
     demand_params: M.BoostingParams = M.DEMAND_PARAMS
     late_params: M.BoostingParams = M.LATE_RISK_PARAMS
+    content: tuple = ()
     demand: PipelineModel | None = None
     late_risk: PipelineModel | None = None
     trained_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
@@ -79,9 +81,16 @@ def training_run(
     demand_params: M.BoostingParams = M.DEMAND_PARAMS,
     late_params: M.BoostingParams = M.LATE_RISK_PARAMS,
 ) -> TrainingRun:
-    """The session's training run for a data folder, created once (and fitted once)."""
+    """The session's training run for a data folder, created and fitted once for the same order lines."""
     key = (spark.sparkContext.applicationId, data_dir, demand_params, late_params)
+    lines = read_order_lines(spark, data_dir)
+    row_hash = F.xxhash64(*lines.columns).cast("decimal(20,0)")
+    content = tuple(lines.agg(F.count("*"), F.sum(row_hash)).first())
     run = _RUNS.get(key)
+    if run is not None and run.content != content:
+        for frame in (run.features, run.random, run.stratified):
+            frame.unpersist()
+        run = None
     if run is None:
         feats = features(spark, data_dir).cache()
         run = TrainingRun(
@@ -90,6 +99,7 @@ def training_run(
             stratified=M.stratified_split(feats).cache(),
             demand_params=demand_params,
             late_params=late_params,
+            content=content,
         )
         _RUNS[key] = run
     if fit:

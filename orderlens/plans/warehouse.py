@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import dimensions as dims
 from orderlens.operators import facts, kpis, staging
+from orderlens.sources.intermediate import stored
 from orderlens.sources.tables import read_order_lines
 
 AS_OF = dims.DEFAULT_AS_OF
@@ -98,7 +98,7 @@ def shipping_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def _star(spark: SparkSession, data_dir: str, preserve_grain: bool) -> DataFrame:
     raw = raw_lines(spark, data_dir)
     # The delivery lines feed the fact and two dimensions: compute them once.
-    dlv = delivery(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    dlv = stored(delivery(spark, data_dir), "delivery-lines")
     return facts.star_fact(
         dlv,
         dims.date_dimension(raw),

@@ -42,40 +42,36 @@ def _raw(spark, rows):
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
-def _valid_rows():
+def _deliveries(count):
+    """Made-up clean lines: two a day's order, every third one sold at a loss."""
     return [
-        dict(order_id=1, order_item_id=10, order_date_dateorders="2018-01-31 22:56:00",
-             shipping_date_dateorders="2018-02-03 22:56:00", order_customer_id=100,
-             order_country="A", sales=10.0, order_item_total=9.0, order_profit_per_order=1.0),
-        dict(order_id=2, order_item_id=20, order_date_dateorders="1/31/2018 22:56",
-             shipping_date_dateorders="2/3/2018 22:56", order_customer_id=200,
-             order_country="B", sales=15.5, order_item_total=15.0, order_profit_per_order=-2.0),
+        dict(
+            order_id=700 + k // 2, order_item_id=k % 2, order_customer_id=k % 7, order_country="Norge",
+            order_date_dateorders=f"3/{k % 28 + 1}/2022 7:05", shipping_date_dateorders=f"2022-04-{k % 28 + 1:02d} 00:00:00",
+            sales=0.0 if k == 0 else 4.25 * k, order_item_total=4.0 * k, order_profit_per_order=1.5 - 3 * (k % 3 == 0),
+        )
+        for k in range(count)
     ]
 
 
-def test_gate_passes_valid_rows(spark):
-    report = quality.raw_gate(_raw(spark, _valid_rows()))
-    quality.enforce_gate(report)
-    assert all(r.passed for r in report.collect())
-
-
-def test_gate_fails_on_duplicate_key(spark):
-    rows = _valid_rows()
-    rows.append(dict(rows[0]))
-    report = quality.raw_gate(_raw(spark, rows))
-    dup = [r for r in report.collect() if r.rule == "duplicate_keys"][0]
-    assert dup.failures == 1 and not dup.passed and not dup.gate_passed
-    with pytest.raises(ValueError):
+def _failed(spark, rows, drop=()):
+    report = quality.raw_gate(_raw(spark, rows).drop(*drop))
+    failed = {r.rule: r.failures for r in report.collect() if not r.passed}
+    if failed:
+        with pytest.raises(ValueError):
+            quality.enforce_gate(report)
+    else:
         quality.enforce_gate(report)
+    return failed
 
 
-def test_gate_fails_on_missing_column(spark):
-    raw = _raw(spark, _valid_rows()).drop("order_item_id")
-    report = quality.raw_gate(raw)
-    first = report.collect()[0]
-    assert first.rule == "missing_columns" and first.failures == 1
-    with pytest.raises(ValueError):
-        quality.enforce_gate(report)
+def test_gate_verdicts(spark):
+    clean = _deliveries(40)
+    assert _failed(spark, clean) == {}
+    assert _failed(spark, clean + clean[5:8]) == {"duplicate_keys": 3}
+    assert _failed(spark, clean + [dict(clean[9], order_item_id=None)]) == {"null_keys": 1}
+    assert _failed(spark, clean + [dict(clean[1], order_item_id=8, order_item_total=-0.01)]) == {"negative_amounts": 1}
+    assert "missing_columns" in _failed(spark, clean, drop=["sales", "order_country"])
 
 
 def test_date_rate_limit_is_inclusive(spark):
@@ -95,28 +91,19 @@ def test_date_rate_limit_is_inclusive(spark):
 
 
 def test_duplicate_keys_identical_flag(spark):
-    rows = _valid_rows()
-    rows.append(dict(rows[0]))
-    worse = dict(rows[1])
-    worse["sales"] = 99.0
-    rows.append(worse)
-    rows.append(dict(order_id=None, order_item_id=5))
-    rows.append(dict(order_id=None, order_item_id=5))
-    out = {r.order_id: r for r in quality.check_duplicate_keys(_raw(spark, rows)).collect()}
-    assert set(out) == {1, 2}
-    assert out[1].identical and not out[2].identical and out[1].surplus == 1
-
-
-def test_feature_gate(spark):
-    df = spark.createDataFrame(
-        [(1, 1.0, 2.0), (2, float("nan"), 3.0), (3, float("nan"), None), (4, float("nan"), 1.0)],
-        "order_month bigint, market_encoded double, profit_margin double",
-    )
-    rep = {r.column_name: r for r in quality.feature_gate(df, ["order_month", "market_encoded", "profit_margin", "absent"]).collect()}
-    assert rep["order_month"].passed and rep["order_month"].bad == 0
-    assert rep["market_encoded"].bad == 3 and not rep["market_encoded"].passed
-    assert not rep["absent"].present and rep["absent"].bad is None
-    assert not rep["order_month"].gate_passed
+    rows = _deliveries(6)
+    rows += [dict(rows[2]), dict(rows[2]), dict(rows[5], sales=1e6), dict(order_item_id=1), dict(order_item_id=1)]
+    found = {(r.order_id, r.order_item_id): (r.surplus, r.identical) for r in quality.check_duplicate_keys(_raw(spark, rows)).collect()}
+    assert found == {(701, 0): (2, True), (702, 1): (1, False)}
+
+
+def test_feature_gate_allows_exactly_one_percent(spark):
+    rows = [(float(k), float("inf") if k < 2 else 0.5, None if k < 3 else k) for k in range(200)]
+    features = spark.createDataFrame(rows, "steady double, edge double, over int")
+    report = {r.column_name: r for r in quality.feature_gate(features, ["steady", "edge", "over", "gone"]).collect()}
+    assert [report[c].bad for c in ("steady", "edge", "over", "gone")] == [0, 2, 3, None]
+    assert [report[c].passed for c in ("steady", "edge", "over")] == [True, True, False]
+    assert not report["gone"].present and not report["steady"].gate_passed
 
 
 def test_not_empty_and_recency(spark, small_dir):
