@@ -21,9 +21,12 @@ TIME_FORMATS: tuple[str, ...] = (
 )
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def parse_time(text: Column | str, formats: tuple[str, ...] = TIME_FORMATS) -> Column:
     """Parse a time text leniently: the first layout that fits wins, else null."""
-    trimmed = F.trim(F.col(text) if isinstance(text, str) else text)
+    trimmed = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(WHITE_SPACE))
     return F.coalesce(*[F.try_to_timestamp(trimmed, F.lit(fmt)) for fmt in formats])
 
 
