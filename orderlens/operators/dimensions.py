@@ -2,8 +2,8 @@
 
 Every dimension is an aggregate of the order lines, so its size is bounded by
 its own domain (days, customers, catalogue, destinations, mode/status pairs),
-not by the number of lines.  Surrogate ids are numbered with ``row_number``
-over the aggregated rows only.
+not by the number of lines.  Surrogate ids are numbered over the aggregated
+rows only; locations, which grow with the business, in ranges.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from orderlens.functions.rules import (
     flag,
     shipping_class,
 )
+from orderlens.operators.numbering import numbered
+from orderlens.operators.quantiles import percentile_cutoffs
+from orderlens.sources.intermediate import stored
 
 DEFAULT_AS_OF = dt.date(2024, 1, 1)
 
@@ -166,17 +169,13 @@ def product_dimension(staged: DataFrame) -> DataFrame:
     """Product performance with an A/B/C sales class and a late-delivery risk level.
 
     The 80th and 50th percentiles of total sales across products are exact and
-    interpolated.  They are computed over the product rows, whose number is
-    bounded by the catalogue, in one window partition.
+    interpolated.  The product rows are stored once, for the percentiles and
+    for the result.
     """
-    everyone = Window.partitionBy()
-    sales = F.col("total_sales").cast("double")
-    with_cuts = _product_aggregates(staged).select(
-        "*",
-        F.percentile(sales, 0.8).over(everyone).alias("_p80"),
-        F.percentile(sales, 0.5).over(everyone).alias("_p50"),
-    )
-    return with_cuts.select(
+    products = stored(_product_aggregates(staged), "products")
+    cuts = percentile_cutoffs(products, ["total_sales"], [0.5, 0.8])
+    cut = lambda p: F.lit(cuts["total_sales", p]).cast("double")
+    return products.select(
         *PRODUCT_KEY,
         "total_orders",
         "total_quantity_sold",
@@ -190,7 +189,7 @@ def product_dimension(staged: DataFrame) -> DataFrame:
         percentage(F.col("late_delivery_count"), F.col("_lines")).alias("late_delivery_rate_pct"),
         "product_status",
         "avg_product_price",
-        abc_class(sales, F.col("_p80"), F.col("_p50")).alias("abc_classification"),
+        abc_class(F.col("total_sales").cast("double"), cut(0.8), cut(0.5)).alias("abc_classification"),
         delivery_risk_level(F.col("late_delivery_rate")).alias("delivery_risk_level"),
     )
 
@@ -232,8 +231,8 @@ def geography_dimension(raw: DataFrame, delivery: DataFrame) -> DataFrame:
     )
     order = [F.col("_sales").desc_nulls_first()] + [F.col(c).asc_nulls_first() for c in LOCATION]
     avg_sales = F.try_divide(F.col("_sales"), F.col("_sales_n"))
-    return joined.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("geography_id"),
+    return numbered(joined, order, "geography_id").select(
+        F.col("geography_id").cast("int").alias("geography_id"),
         F.col("order_city").alias("city"),
         F.col("order_state").alias("state"),
         F.col("order_country").alias("country"),

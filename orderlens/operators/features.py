@@ -181,9 +181,10 @@ def _exact_sales(src: DataFrame) -> tuple[Column, Column]:
 def customer_features(df: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:
     """Per-customer line count, sales total and mean, and mean late flag, joined back.
 
-    The aggregate has one row per customer; the join back is a shuffled join
-    on the customer id, where adaptive execution splits a customer that
-    holds a large share of lines.  A line without a customer gets nulls.
+    The aggregate has one row per customer and is stored before the join back.
+    Both sides then reach the join straight from their shuffles, so adaptive
+    execution can split a customer that holds a large share of lines.  A line
+    without a customer gets nulls.
     """
     src = stats_source if stats_source is not None else df
     total, mean = _exact_sales(src)
@@ -197,7 +198,7 @@ def customer_features(df: DataFrame, stats_source: DataFrame | None = None) -> D
             F.avg(F.col("late_delivery_risk").cast("double")).alias("customer_late_delivery_rate"),
         )
     )
-    return df.join(stats, "customer_id", "left")
+    return df.join(stored(stats, "customer-statistics"), "customer_id", "left")
 
 
 def region_features(df: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import year_month
 from orderlens.functions.numeric import exact_mean, percentage
 from orderlens.functions.rules import delay_profit_score, flag
+from orderlens.sources.intermediate import stored
 
 SCORES = ("Excellent", "Good", "Average", "Poor")
 
@@ -159,16 +160,16 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
 
     For each cohort month and later order month: active customers, distinct
     orders, lines and exact sales, and the months since the cohort started.
-    The first-order month is one row per customer, joined back to the lines
-    on the customer id (a shuffled join; adaptive execution splits a
-    customer with a very large share of lines).
+    The first order date is one row per customer. It is stored before it is
+    joined back to the lines, so that adaptive execution can split a customer
+    with a very large share of lines.
     """
     firsts = (
         fact.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("order_date").alias("_first"))
     )
-    lines = fact.where(F.col("customer_id").isNotNull()).join(firsts, "customer_id")
+    lines = fact.where(F.col("customer_id").isNotNull()).join(stored(firsts, "first-orders"), "customer_id")
     cohort = F.date_trunc("month", F.col("_first")).cast("date")
     month = F.date_trunc("month", F.col("order_date")).cast("date")
     return (

@@ -6,7 +6,7 @@ single buffer, which breaks on key-like columns of very large tables.
 distributed prefix sum:
 
 1. count rows per (column, value) with partial aggregation;
-2. range-partition the counts by (column, value) and checkpoint them, so that
+2. range-partition the counts by (column, value) and store them, so that
    partition ids stay fixed if a task is retried;
 3. total each partition (a few rows per partition) and turn the totals into
    offsets;
@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.sources.intermediate import stored
+
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """Unpivot columns into (column_name, value double), dropping null and NaN."""
@@ -34,13 +36,6 @@ def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
 def exact_percentiles(
     long: DataFrame, probs: list[float], partitions: int | None = None
 ) -> DataFrame:
@@ -53,11 +48,8 @@ def exact_percentiles(
     spark = long.sparkSession
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _checkpointed(
-        counts.repartitionByRange(nparts, "column_name", "value").withColumn(
-            "pid", F.spark_partition_id()
-        )
-    )
+    ranged = counts.repartitionByRange(nparts, "column_name", "value").withColumn("pid", F.spark_partition_id())
+    ranged = stored(ranged, "value-counts")
     totals = ranged.groupBy("column_name", "pid").agg(F.sum("cnt").alias("part_total"))
     by_column = Window.partitionBy("column_name")
     offsets = totals.select(

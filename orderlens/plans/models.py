@@ -222,6 +222,16 @@ def evaluate(run: TrainingRun) -> DataFrame:
     )
 
 
+def stored_metrics(scored: DataFrame, table: str = METRICS_TABLE) -> DataFrame:
+    """Evaluate scored lines, replace the metrics table with the result and return it."""
+    run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    metrics = MT.model_metrics(
+        MT.regression_metrics(scored), MT.classification_metrics(scored), MT.roc_auc(scored), run_time
+    )
+    warehouse_io.replace_table(metrics, table)
+    return scored.sparkSession.table(table)
+
+
 def model_train_and_score(
     spark: SparkSession,
     data_dir: str,

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import quality
-from orderlens.plans.warehouse import AS_OF, raw_lines, staged
+from orderlens.plans.warehouse import AS_OF, raw_lines, staged, wide_fact
+from orderlens.sources import warehouse_io
+
+SUITE_TABLE = "analytics.quality_report"
 
 
 def raw_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +74,15 @@ def check_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def recency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is the newest staged order recent enough?"""
     return quality.recency_check(staged(spark, data_dir), AS_OF)
+
+
+def quality_suite_run(spark: SparkSession, data_dir: str, table: str = SUITE_TABLE) -> DataFrame:
+    """Run the declared checks, replace the report table and return it.
+
+    The suite runs before features and training. Every line of the wide fact
+    gets a prediction later on, so one line of it tells that there will be some.
+    """
+    to_predict = wide_fact(spark, data_dir).limit(1)
+    report = quality.quality_suite(raw_lines(spark, data_dir), staged(spark, data_dir), to_predict, AS_OF)
+    warehouse_io.replace_table(report, table)
+    return spark.table(table).orderBy("check_no")

@@ -2,8 +2,8 @@
 
 Every field is read as text first, header names are trimmed, and the 58
 source columns are then picked by name and typed.  Missing-value tokens
-become null, and a numeric field that is not a plain number marks the row
-as malformed instead of silently turning into null.
+become null. A row with too many or too few fields, or with a number that
+cannot be read, is marked as malformed and keeps its text.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.sources.csv_extract import BIGINT_PATTERN, DOUBLE_PATTERN, MISSING_TOKENS
+from orderlens.sources.csv_extract import DOUBLE_PATTERN, MISSING_TOKENS, is_bigint, trimmed
 from orderlens.sources.schema import RAW_COLUMNS
 
 
@@ -21,8 +21,12 @@ def trim_headers(df: DataFrame) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """All fields as text, header names trimmed (no type inference)."""
-    raw = (
+    """All fields as text, header names trimmed (no type inference).
+
+    ``wrong_length`` holds the whole line where it has more or fewer fields
+    than the header. Files of one path must have equal headers; others raise.
+    """
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("encoding", encoding)
@@ -31,19 +35,21 @@ def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Da
         .option("multiLine", False)
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
-        .csv(path)
     )
-    return trim_headers(raw)
+    fields = reader.csv(path).schema.add("wrong_length", "string")
+    reader = reader.option("columnNameOfCorruptRecord", "wrong_length").option("columnPruning", False)
+    return trim_headers(reader.option("enforceSchema", False).schema(fields).csv(path))
 
 
 def read_order_line_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Typed raw order lines from CSV files, with a ``malformed`` flag per row.
 
+    Malformed rows keep all their fields as JSON in ``malformed_text``.
     Columns missing from the header come out null; the raw gate reports them.
     """
     text = read_csv_text(spark, path, encoding)
     present = set(text.columns)
-    cols, bad = [], F.lit(False)
+    cols, bad = [], F.col("wrong_length").isNotNull()
     for name, kind in RAW_COLUMNS:
         if name not in present:
             cols.append(F.lit(None).cast(kind).alias(name))
@@ -52,9 +58,7 @@ def read_order_line_csv(spark: SparkSession, path: str, encoding: str = "UTF-8")
         if kind == "string":
             cols.append(v.alias(name))
             continue
-        pattern = BIGINT_PATTERN if kind == "bigint" else DOUBLE_PATTERN
-        bad = bad | F.coalesce(v.isNotNull() & ~F.trim(v).rlike(pattern), F.lit(False))
-        # A value that fails the pattern is nulled before the cast, so no cast can raise.
-        ok = F.when(F.trim(v).rlike(pattern), F.trim(v))
-        cols.append(ok.cast(kind).alias(name))
-    return text.select(*cols, bad.alias("malformed"))
+        readable = is_bigint(trimmed(v)) if kind == "bigint" else trimmed(v).rlike(DOUBLE_PATTERN)
+        bad = bad | F.coalesce(v.isNotNull() & ~readable, F.lit(False))
+        cols.append(F.when(readable, trimmed(v).try_cast(kind)).alias(name))
+    return text.select(*cols, bad.alias("malformed"), F.when(bad, F.to_json(F.struct("*"))).alias("malformed_text"))

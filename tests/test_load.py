@@ -126,6 +126,26 @@ def test_csv_files_reader(spark, scratch_dir):
     assert [r for r in df if r.malformed][0].order_id is None
 
 
+def test_csv_files_load_into_a_table(spark, scratch_dir):
+    """Whole load from files with Windows line ends (made-up rows): malformed rows are set aside with their text."""
+    import os
+
+    from orderlens.plans.load import load_csv_files
+
+    names = list(RAW_COLUMN_NAMES)
+    row = {n: "1" for n in names} | {"order_date_dateorders": "1/31/2018 22:56", "shipping_date_dateorders": "2/3/2018 22:56"}
+    text = lambda number, **change: ",".join(({**row, "order_item_id": str(number)} | change).values())
+    lines = [",".join(names), text(1), text(2), text(3, order_id="12x"), text(4) + ",extra", text(5, order_id="9" * 30)]
+    for k in range(2):
+        with open(os.path.join(scratch_dir, f"part-{k}.csv"), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join([lines[0], *(lines[1:3] if k else lines[3:])]) + "\r\n")
+    loaded = load_csv_files(spark, scratch_dir, "raw_data.csv_test", "raw_data.csv_test_rejected")
+    assert loaded.columns == names
+    assert sorted(r.order_item_id for r in loaded.collect()) == [1, 2]
+    rejected = [r.malformed_text for r in spark.table("raw_data.csv_test_rejected").collect()]
+    assert len(rejected) == 3 and sum("12x" in t for t in rejected) == 1 and sum("extra" in t for t in rejected) == 1
+
+
 def test_tables_left_by_an_earlier_run_are_replaced(spark):
     """Files at a table's location that the catalog does not know (an earlier session's output)."""
     from orderlens.sources import warehouse_io

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orderlens.operators import features as FE
+from orderlens.operators.numbering import numbered
 from orderlens.operators.upsert import current_lines
 from orderlens.sources.schema import ARRIVAL_SCHEMA, RAW_SCHEMA
 
@@ -60,3 +61,38 @@ def test_hot_customer_features_match_brute_force(spark):
     assert got[7].customer_total_orders == len(hot)
     assert abs(got[7].customer_total_sales - sum(r["sales"] for r in hot)) < 1e-6
     assert abs(got[7].customer_late_delivery_rate - sum(r["late_delivery_risk"] for r in hot) / len(hot)) < 1e-12
+
+
+def test_hot_customer_is_split_across_tasks(spark):
+    """The join back to the lines deals the lines of one customer to several tasks."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    lines = spark.range(60_000, numPartitions=8).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("customer_id"),
+        (F.col("id") % 50).cast("double").alias("sales"),
+        (F.col("id") % 2).alias("late_delivery_risk"),
+    )
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        out = FE.customer_features(lines)
+        assert len(out.collect()) == 60_000
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_row_numbers_follow_the_order_across_ranges(spark):
+    rows = spark.range(5_000, numPartitions=7).select((F.col("id") * 7919 % 5_000).alias("value"))
+    order = [F.col("value").desc_nulls_first()]
+    got = numbered(rows.union(spark.sql("SELECT CAST(NULL AS BIGINT)")), order, "place").collect()
+    assert sorted((r.place, r.value) for r in got if r.value is not None) == [(k + 2, 4_999 - k) for k in range(5_000)]
+    assert [r.place for r in got if r.value is None] == [1]
+    assert numbered(rows.limit(0), order, "place").count() == 0
