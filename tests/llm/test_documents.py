@@ -105,12 +105,27 @@ def test_repeated_passages_go_once(docs, texts):
     got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(docs).collect()}
     assert {k: r.row for k, r in got.items()} == dict.fromkeys(range(len(texts)), "x")
     assert got[1].text == texts[1] and got[6].text == ""
-    assert got[9].n_removed_lines >= 2 and got[9].text.startswith("start\n")
+    assert got[9].n_removed_lines == got[9].n_lines - 1 >= 2 and got[9].text == "start"
     kept = {line for r in got.values() if r.text for line in r.text.split("\n")}
     assert kept >= {line for t in texts if t for line in t.split("\n")} - {""}
     assert got[11].text is None and got[14].text == "one"
 
 
+def test_short_passages_are_found_amid_other_text(spark):
+    rows, expected = [], {}
+    for k in range(60):
+        size = k % 6 + 1
+        shared = _prose(1000 + k, 12 * size) if size > 1 else _prose(1000 + k, 80).replace("\n", " ")
+        for copy in range(2):
+            before, after = (_prose(2000 + 10 * k + 2 * copy + side, 60) for side in (0, 1))
+            rows.append((100 * copy + k, f"{before}\n{shared}\n\n{after}" if copy else f"{before}\n{shared}\n{after}"))
+            expected[100 * copy + k] = (f"{before}\n{after}", size + 1, 1) if copy else (rows[-1][1], 0, 0)
+    rows += [(300, "a\na\na\na"), (301, "\r\n\r\nx\r\n\r\ny"), (302, "x\r\n\r\ny\r\nz"), (303, "\n\na\na\n")]
+    expected |= {300: ("a\na", 2, 1), 301: (rows[-3][1], 0, 0), 302: ("z", 3, 1), 303: ("", 5, 1)}
+    got = line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines, r.n_removed_chunks) for r in got} == expected
+
+
 def test_contamination_finds_edited_copies(spark, texts):
     item = _words(_prose(500, 30))
     edited = [w if k % 6 else "other" for k, w in enumerate(item)]
