@@ -2,8 +2,8 @@
 
 A document is the set of its distinct five-word shingles. Each set gets the
 minima of 192 hash functions. Six minima make a band; sets that agree in any of
-the 32 bands are candidates. Two sets with a Jaccard similarity of 0.85 miss
-each other with a probability below 3 in 10 million.
+the 32 bands are candidates. Two sets with a Jaccard similarity of 0.80 miss
+each other with a probability of 6 in 100,000, at 0.85 below 3 in 10 million.
 
 Of each minimum only the two lowest bits are kept for comparing candidates.
 Their share of equal fields estimates the similarity, after correction for the
@@ -18,6 +18,7 @@ spanning forest of its links instead of all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,9 +32,8 @@ from orderlens.llm.words import hash_words, mix, shingles, small_batches
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
-SIMILAR_PERCENT = 85
-#: Estimates have a standard deviation of 0.03; pairs five of them below the threshold are not looked at.
-MIN_ESTIMATE = SIMILAR_PERCENT / 100 - 0.15
+#: Estimates have a standard deviation of up to 0.035 at 0.80; pairs five of them below the threshold are not looked at.
+ESTIMATE_MARGIN = 0.175
 #: Shingles that one comparing task holds; 8 bytes each.
 BLOCK_SHINGLES = 1_000_000
 
@@ -126,7 +126,7 @@ def _candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _confirmed_links(rows: pd.DataFrame) -> pd.DataFrame:
+def _confirmed_links(similar_percent: int, rows: pd.DataFrame) -> pd.DataFrame:
     """A spanning forest of the links within one block, or between two."""
     ids = rows["doc_id"].to_numpy()
     blocks = rows["block"].to_numpy()
@@ -140,7 +140,7 @@ def _confirmed_links(rows: pd.DataFrame) -> pd.DataFrame:
     links = []
     for a in range(len(rows) - 1):
         rest = slice(a + 1, None)
-        wanted = (estimated_similarity(packed[rest], packed[a]) >= MIN_ESTIMATE) & (tree[rest] != tree[a])
+        wanted = (estimated_similarity(packed[rest], packed[a]) >= similar_percent / 100 - ESTIMATE_MARGIN) & (tree[rest] != tree[a])
         if across:
             wanted &= blocks[rest] != blocks[a]
         if not wanted.any():
@@ -150,17 +150,18 @@ def _confirmed_links(rows: pd.DataFrame) -> pd.DataFrame:
         common = np.add.reduceat(present[codes[starts[a + 1] :]], starts[a + 1 : -1] - starts[a + 1], dtype=np.int64)
         present[own] = False
         union = sizes[a] + sizes[rest] - common
-        for b in np.flatnonzero(wanted & (100 * common >= SIMILAR_PERCENT * union)) + a + 1:
+        for b in np.flatnonzero(wanted & (100 * common >= similar_percent * union)) + a + 1:
             if tree[b] != tree[a]:
                 tree[tree == tree[b]] = tree[a]
                 links.append((ids[a], ids[b]))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similar_percent: int = 80) -> DataFrame:
     """Group near-duplicate documents of `docs` (doc_id, text; other columns are ignored).
 
-    Documents are linked when their sets have 85 % of their union in common.
+    Documents are linked when their sets have `similar_percent` of their union
+    in common; below 80, more and more such pairs never become candidates.
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links
     lead to, its own included) and kept (true for that smallest one). A null,
     empty or blank text has an empty set and is linked with nothing. Repeated
@@ -205,7 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sets.withColumn("other", other)
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy("component", "low", "high")
-        .applyInPandas(_confirmed_links, "a bigint, b bigint")
+        .applyInPandas(partial(_confirmed_links, similar_percent), "a bigint, b bigint")
     )
     linked = connected_components(links).select(F.col("node").alias("twin"), F.col("component").alias("component_id"))
     out = members.join(linked, "twin", "left").withColumn("component_id", F.coalesce("component_id", "twin"))
@@ -213,5 +214,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate groups of the documents table."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Near-duplicate groups of the documents table, at a similarity of 0.85."""
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), similar_percent=85)

@@ -69,7 +69,14 @@ def test_quality_counts(docs, texts):
         assert not (row.base_failed and row.kept)
 
 
-def test_near_duplicates_match_brute_force(docs, texts):
+@pytest.mark.parametrize("options,percent", [({}, 80), ({"similar_percent": 85}, 85)])
+def test_near_duplicates_match_brute_force(spark, docs, texts, options, percent):
+    # Three of 150 words differ from the first text: a similarity between 0.80 and 0.85.
+    words = re.split("( |\n)", texts[0])
+    for k in (40, 120, 200):
+        words[k] = "changed"
+    texts = [*texts, "".join(words)]
+    docs = docs.union(spark.createDataFrame([(len(texts) - 1, texts[-1], "en", 0, "x")], SCHEMA))
     sets = []
     for text in texts:
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in _words(text)]
@@ -77,10 +84,10 @@ def test_near_duplicates_match_brute_force(docs, texts):
     group = list(range(len(sets)))
     for a in range(len(sets)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs, **options).collect()}
     assert got == {k: (len(s), group[k], group[k] == k) for k, s in enumerate(sets)}
 
 
