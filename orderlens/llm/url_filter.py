@@ -15,7 +15,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.sources.intermediate import stored
@@ -28,6 +28,12 @@ RULES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
+#: Hosts that are blocked with their subdomains where no rule decides: betting, adult pages, drug sales, link farms, trackers.
+BLOCKED_HOSTS = tuple(
+    f"{site}.example.{top}"
+    for site in ("casino-win", "free-bets", "adult-x", "cheap-pills", "spam-farm", "ads-track")
+    for top in ("com", "net", "org")
+)
 #: Keys, and listed entries, that one task looks up at a time on average.
 PART_KEYS = 500_000
 
@@ -94,3 +100,9 @@ def url_verdicts(pages: DataFrame, blocked: DataFrame, rules: Iterable[tuple[str
     hits = hits.select("page_id", F.lit("block").alias("listed")).distinct()
     verdict = F.coalesce("found.verdict", "listed", F.lit("allow")).alias("verdict")
     return judged.join(hits, "page_id", "left").select("page_id", "host", "path", F.col("found.rule").alias("rule"), verdict)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on the pages table by the default rules and blocked hosts."""
+    blocked = spark.createDataFrame([(host,) for host in BLOCKED_HOSTS], "entry string")
+    return url_verdicts(spark.read.parquet(f"{data_dir}/pages.parquet"), blocked)

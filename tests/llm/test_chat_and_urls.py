@@ -45,3 +45,19 @@ def test_url_verdicts(spark):
     got = url_filter.url_verdicts(pages, blocked).orderBy("page_id").collect()
     assert [tuple(r)[1:] for r in got] == [c[1:] for c in cases]
     assert {r.verdict for r in url_filter.url_verdicts(pages.limit(6), blocked.limit(0)).collect()} == {"allow", "block"}
+
+
+def test_listed_hosts_are_blocked_however_often_pages_repeat(spark, scratch_dir):
+    # Made-up addresses; the third one was fetched twice.
+    cases = [
+        ("http://casino-win.example.com/en/1", "block"),
+        ("https://m.Spam-Farm.example.net/en/2?page=2", "block"),
+        ("https://news.example.net/en/3", "allow"),
+        ("https://news.example.net/en/3", "allow"),
+        ("https://notcasino-win.example.com/en/4", "allow"),
+        ("https://ads-track.example.org/en/5", "allow"),
+    ]
+    pages = spark.createDataFrame([(k, url) for k, (url, _) in enumerate(cases)], "page_id bigint, url string")
+    pages.write.parquet(f"{scratch_dir}/pages.parquet")
+    got = url_filter.page_verdicts(spark, scratch_dir).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == [verdict for _, verdict in cases]
