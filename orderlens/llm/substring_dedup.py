@@ -8,7 +8,9 @@ sorting them by their first 200 bytes gives each its nearest earlier equal, as
 the longest previous factors of a suffix array would.
 
 Only grams that occur twice send their surroundings, and equal surroundings are
-merged before they meet: a passage in a third of all documents is one row.
+merged before they meet: a passage in a third of all documents is one row. A
+gram with many different surroundings does not meet in one part; the hashes of
+its strings are grouped over all tasks instead.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ GRAM = 50
 AROUND = LENGTH - GRAM
 #: Surroundings that one task compares at a time on average.
 PART_ROWS = 5_000
+#: Different surroundings of one gram that may meet in one task.
+GRAM_ROWS = 1_000
 _BASE, _WRAP = 0xD1342543DE82EF95, 1 << 64
 
 
@@ -96,17 +100,53 @@ def _runs(starts: np.ndarray) -> list[list[int]]:
     return np.stack([starts[np.append(0, cuts + 1)], starts[np.append(cuts, -1)] + LENGTH], axis=1).tolist()
 
 
-def _repeats(keep_first: bool, rows: pd.DataFrame) -> pd.DataFrame:
-    """For surroundings in text order: what to remove in the first copy, and in all others."""
-    rows = rows.sort_values(["doc_id", "place"], kind="stable")
-    around, left = rows["around"].tolist(), rows["left"].to_numpy()
-    sizes = np.array([max(len(a) - LENGTH + 1, 0) for a in around])
+def _strings(gram: np.ndarray, left: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all strings in some surroundings, the row of each and its place there."""
+    sizes = np.array([max(len(a) - LENGTH + 1, 0) for a in around], np.int64)
     offsets = np.cumsum([0, *map(len, around)])[:-1]
-    owner = np.repeat(np.arange(len(rows)), sizes)
+    owner = np.repeat(np.arange(len(around)), sizes)
     start = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     strings = _hashes(np.frombuffer(b"".join(around), np.uint8), LENGTH)[offsets[owner] + start]
     # Equal strings have their gram at the same place.
-    strings ^= mix(rows["gram"].to_numpy().view(np.uint64)[owner] + (left[owner] - start).astype(np.uint64))
+    strings ^= mix(gram.view(np.uint64)[owner] + (left[owner] - start).astype(np.uint64))
+    return strings, owner, start
+
+
+def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in (batch.slice(k, GRAM_ROWS) for k in range(0, len(batch), GRAM_ROWS)):
+            gram, left, doc, place = (part.column(c).to_numpy() for c in ("gram", "left", "doc_id", "place"))
+            strings, owner, start = _strings(gram, left, part.column("around").to_pylist())
+            columns = [strings.view(np.int64), doc[owner], place[owner], start]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["string", "doc_id", "place", "start"])
+
+
+def _spread_repeats(keep_first: bool, merged: DataFrame) -> DataFrame:
+    """What `_repeats` returns, without bringing the surroundings of a gram together."""
+    strings = merged.select("gram", "left", "doc_id", "place", "around").mapInArrow(
+        _string_rows, "string bigint, doc_id bigint, place bigint, start bigint"
+    )
+    copy = F.struct("doc_id", "place")
+    firsts = strings.groupBy("string").agg(F.min(copy).alias("one"), F.count("*").alias("n")).filter("n > 1")
+    gone = strings.join(stored(firsts.select("string", "one"), "repeated-strings"), "string")
+    gone = gone.filter(copy != F.col("one")) if keep_first else gone
+    # All strings of a row hold its gram, so what they cover has no gaps.
+    spans = gone.groupBy("doc_id", "place").agg(F.min("start").alias("begin"), (F.max("start") + LENGTH).alias("end"))
+    span = lambda holds, begin, end: F.when(holds, F.array(F.array(begin, end))).otherwise(F.array().cast("array<array<bigint>>"))
+    size = F.length("around").cast("bigint")
+    whole = span(size >= LENGTH, F.lit(0).cast("bigint"), size)
+    found = span(F.col("begin").isNotNull(), F.col("begin"), F.col("end"))
+    first = found if keep_first else F.when(F.col("copies") > 1, whole).otherwise(found)
+    rows = merged.join(spans, ["doc_id", "place"], "left")
+    return rows.select("gram", "around_hash", "doc_id", "place", first.alias("first"), whole.alias("others"))
+
+
+def _repeats(keep_first: bool, rows: pd.DataFrame) -> pd.DataFrame:
+    """For surroundings in text order: what to remove in the first copy, and in all others."""
+    rows = rows.sort_values(["doc_id", "place"], kind="stable")
+    around = rows["around"].tolist()
+    sizes = np.array([max(len(a) - LENGTH + 1, 0) for a in around])
+    strings, owner, _ = _strings(rows["gram"].to_numpy(), rows["left"].to_numpy(), around)
     order = np.argsort(strings, kind="stable")
     equal = strings[order][1:] == strings[order][:-1]
     earlier, later = np.zeros(len(owner), bool), np.zeros(len(owner), bool)
@@ -160,11 +200,14 @@ def remove_repeated_strings(docs: DataFrame, keep_first: bool = True) -> DataFra
         F.min(F.struct("doc_id", "place", "left", "around")).alias("one"), F.count("*").alias("copies")
     )
     merged = stored(merged.select(*key, "one.*", "copies"), "distinct-surroundings")
+    many = stored(merged.groupBy("gram").count().filter(F.col("count") > GRAM_ROWS).select("gram"), "frequent-grams")
+    few = merged.join(F.broadcast(many), "gram", "left_anti")
     part = F.pmod(F.col("gram"), F.lit(merged.count() // PART_ROWS + 1))
-    repeats = merged.groupBy(part.alias("part")).applyInPandas(
+    repeats = few.groupBy(part.alias("part")).applyInPandas(
         partial(_repeats, keep_first),
         "gram bigint, around_hash string, doc_id bigint, place bigint, first array<array<bigint>>, others array<array<bigint>>",
     )
+    repeats = repeats.union(_spread_repeats(keep_first, merged.join(F.broadcast(many), "gram", "left_semi")))
     repeats = stored(repeats.withColumn("one", F.struct("doc_id", "place")).drop("doc_id", "place"), "repeats")
     found = around.drop("around").join(repeats, key)
     is_first = F.struct("doc_id", "place") == F.col("one")

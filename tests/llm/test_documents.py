@@ -92,7 +92,17 @@ def test_near_duplicates_match_brute_force(spark, docs, texts, options, percent)
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_strings_match_brute_force(docs, texts, keep_first):
+@pytest.mark.parametrize("gram_rows", [None, 2])
+def test_repeated_strings_match_brute_force(docs, texts, keep_first, gram_rows, monkeypatch):
+    if gram_rows:
+        compare = substring_dedup._repeats
+
+        def compare_few(keep_first, rows):
+            assert rows.groupby("gram").size().max() <= gram_rows
+            return compare(keep_first, rows)
+
+        monkeypatch.setattr(substring_dedup, "GRAM_ROWS", gram_rows)
+        monkeypatch.setattr(substring_dedup, "_repeats", compare_few)
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[k : k + 200] for d in data for k in range(len(d) - 199))
     met, expected = set(), {}
