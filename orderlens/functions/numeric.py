@@ -12,8 +12,8 @@ def nan_to_null(c: Column) -> Column:
 
 
 def to_money(c: Column, precision: int = 10, scale: int = 2) -> Column:
-    """Cast a double amount to a decimal, rounding half away from zero; NaN is null."""
-    return nan_to_null(c).cast(f"decimal({precision},{scale})")
+    """Cast a double amount to a decimal, rounding half away from zero; NaN and amounts out of range are null."""
+    return nan_to_null(c).try_cast(f"decimal({precision},{scale})")
 
 
 def exact_mean(c: Column) -> Column:

@@ -1,18 +1,14 @@
 """Incrementally maintained daily line count and sales per order date.
 
-The first run builds the table from the current base lines. Each later run
-merges only the arrival batches not yet applied, and computes the days that the
-touched lines belonged to or belong to now anew from the current lines. Those
-days are noted before anything changes, so a run that fails can be repeated.
-The table is partitioned by day; other days keep their files. A day whose last
-line moves away keeps a zero row in storage and is hidden when the table is
-read.
+The first run builds the table from the base lines. Each later run adds what
+its batches change: for every day, the lines and sales that came minus those that
+went, since a restated line leaves its old day and values. These changes are
+committed together with the lines they come from, so none is lost or counted
+twice. Readers add them up; a day without lines is hidden.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,75 +16,44 @@ from orderlens.functions.dates import parse_date
 from orderlens.functions.numeric import to_money
 from orderlens.operators.upsert import LineStore
 
-METRICS_SCHEMA = "n_lines bigint, total_sales decimal(20,2), order_date date"
+DAY_COLUMNS = ("order_date_dateorders", "sales")
 
 
 def staged_contributions(lines: DataFrame) -> DataFrame:
-    """Per order date, the line count and exact sales of staged lines."""
-    d = parse_date(F.col("order_date_dateorders"))
+    """Per order date, the line count and exact sales of staged lines; ``gained`` is -1 for lines that go."""
     staged = lines.where(F.col("order_id").isNotNull()).select(
-        d.alias("order_date"), to_money(F.col("sales")).alias("sales")
-    ).where(F.col("order_date").isNotNull())
-    return staged.groupBy("order_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(20,2)").alias("total_sales"),
+        parse_date(F.col("order_date_dateorders")).alias("order_date"),
+        F.col("gained").cast("bigint").alias("n_lines"),
+        (to_money(F.col("sales")) * F.col("gained")).alias("total_sales"),
+    )
+    return _summed(staged.where(F.col("order_date").isNotNull()))
+
+
+def _summed(days: DataFrame) -> DataFrame:
+    return days.groupBy("order_date").agg(
+        F.sum("n_lines").alias("n_lines"), F.coalesce(F.sum("total_sales"), F.lit(0)).cast("decimal(20,2)").alias("total_sales")
     )
 
 
 class DailyMetrics:
     """Daily metrics table plus the current-lines store it is derived from."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.store = LineStore(spark, posixpath.join(self.path, "store"), buckets)
-        self.table_path = posixpath.join(self.path, "daily")
-        self.days_path = posixpath.join(self.path, "touched_days")
+    def __init__(self, spark: SparkSession, path: str):
+        self.store = LineStore(spark, path, derive=staged_contributions, fold=_summed, derive_from=DAY_COLUMNS)
 
     def build(self, raw: DataFrame) -> None:
         """First run: current base lines, then every day's metrics."""
         self.store.create(raw)
-        self._write(staged_contributions(self.store.lines()), "static")
-
-    def _write(self, daily: DataFrame, replace: str) -> None:
-        """Replace the whole table (static) or only the days given (dynamic)."""
-        (
-            daily.select("n_lines", "total_sales", "order_date")
-            .repartition("order_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", replace)
-            .partitionBy("order_date")
-            .parquet(self.table_path)
-        )
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(METRICS_SCHEMA).parquet(self.table_path)
 
     def read(self) -> DataFrame:
         """The table as users see it: days with at least one line."""
-        return self._stored().where(F.col("n_lines") > 0).select("order_date", "n_lines", "total_sales")
+        return self.store.derived().where(F.col("n_lines") > 0).select("order_date", "n_lines", "total_sales")
 
     def update(self, arrivals: DataFrame) -> bool:
-        """Later run: merge new batches and rewrite the touched days; False when there is nothing new."""
-        unit = self.store.unit
-
-        def note_days(versions: DataFrame, batch_ids: list[int]) -> None:
-            days = versions.select(parse_date(F.col("order_date_dateorders")).alias("order_date"))
-            days = days.where(F.col("order_date").isNotNull()).distinct()
-            days.withColumn(unit, F.lit(max(batch_ids)).cast("bigint")).write.mode("append").parquet(self.days_path)
-
-        def rewrite_days() -> None:
-            applied = self.spark.read.parquet(self.store.applied_path)
-            days = self.spark.read.parquet(self.days_path).join(applied, unit, "left_anti").select("order_date").distinct()
-            fresh = days.join(staged_contributions(self.store.lines()), "order_date", "left")
-            self._write(fresh.withColumns({
-                "n_lines": F.coalesce("n_lines", F.lit(0)).cast("bigint"),
-                "total_sales": F.coalesce("total_sales", F.lit(0)).cast("decimal(20,2)"),
-            }), "dynamic")
-
-        return self.store.apply(arrivals, before=note_days, after=rewrite_days)
+        """Later run: take the next batch not yet applied; False when there is none."""
+        return self.store.apply(arrivals, self.store.pending(arrivals)[:1])
 
 
 def full_rebuild(lines: DataFrame) -> DataFrame:
     """The same metrics computed from scratch over a set of current lines."""
-    return staged_contributions(lines).where(F.col("n_lines") > 0)
+    return staged_contributions(lines.withColumn("gained", F.lit(1))).where(F.col("n_lines") > 0)

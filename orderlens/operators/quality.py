@@ -273,12 +273,16 @@ def raw_gate(raw: DataFrame, limit: float = DATE_FAILURE_LIMIT) -> DataFrame:
     return report.withColumn("gate_passed", F.min("passed").over(everyone)).orderBy("rule_no")
 
 
+class GateError(ValueError):
+    """Data that must not go on to the next step."""
+
+
 def enforce_gate(report: DataFrame, name: str = "raw gate") -> None:
-    """Raise ``ValueError`` when a gate report has a failed row (the report is tiny)."""
+    """Raise :class:`GateError` when a gate report has a failed row (the report is tiny)."""
     rows = report.collect()
     failed = [r.asDict() for r in rows if not r["passed"]]
     if failed:
-        raise ValueError(f"{name} failed: {failed}")
+        raise GateError(f"{name} failed: {failed}")
 
 
 # Feature gate ---------------------------------------------------------------

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.operators.incremental import DailyMetrics
 from orderlens.operators.upsert import OUTPUT_COLUMNS, LineStore
@@ -14,8 +13,8 @@ from orderlens.sources.tables import read_line_arrivals, read_order_lines
 def arrivals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines after merging every received message into the base extract.
 
-    The store lives below the session's checkpoint folder; the merge
-    rewrites only the key buckets that the messages touch.
+    The store lives below the session's checkpoint folder; the messages are
+    added to it without rewriting the lines it holds.
     """
     store = LineStore(spark, work_dir(spark, "current-lines"))
     store.create(read_order_lines(spark, data_dir))
@@ -23,21 +22,15 @@ def arrivals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.lines().select(*OUTPUT_COLUMNS)
 
 
-def incremental_daily_metrics(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
-    """Daily line count and sales, built once and then updated run by run.
-
-    The arrival batches are taken in ``runs`` successive updates in batch
-    order, as a daily schedule would see them; each update reads only the
-    batches not yet applied.
-    """
-    arrivals = read_line_arrivals(spark, data_dir)
-    metrics = DailyMetrics(spark, work_dir(spark, "daily-metrics"))
-    metrics.build(read_order_lines(spark, data_dir))
-    bounds = arrivals.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-    if bounds.lo is not None:
-        step = max(1, -(-(bounds.hi - bounds.lo + 1) // max(1, runs)))
-        cut = bounds.lo - 1
-        while cut < bounds.hi:
-            cut += step
-            metrics.update(arrivals.where(F.col("batch_id") <= cut))
+def daily_metrics(raw: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Daily line count and sales, built from the base lines and then updated by one run for each batch."""
+    metrics = DailyMetrics(raw.sparkSession, work_dir(raw.sparkSession, "daily-metrics"))
+    metrics.build(raw)
+    while metrics.update(arrivals):
+        pass
     return metrics.read()
+
+
+def incremental_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics of a data folder after all its received batches."""
+    return daily_metrics(read_order_lines(spark, data_dir), read_line_arrivals(spark, data_dir))

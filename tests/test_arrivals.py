@@ -7,8 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.incremental import DailyMetrics, full_rebuild
-from orderlens.operators.upsert import OUTPUT_COLUMNS, LineStore, current_lines
+from orderlens.operators.incremental import DAY_COLUMNS, DailyMetrics, _summed, full_rebuild, staged_contributions
+from orderlens.operators.upsert import OUTPUT_COLUMNS, LineStore, current_lines, with_numbers
 from orderlens.sources.tables import read_line_arrivals, read_order_lines
 
 
@@ -66,7 +66,7 @@ def test_merge_matches_brute_force(spark, odd_dir):
 def test_store_batches_one_by_one_equal_all_at_once(spark, small_dir, scratch_dir):
     raw = read_order_lines(spark, small_dir)
     arrivals = read_line_arrivals(spark, small_dir)
-    one = LineStore(spark, os.path.join(scratch_dir, "a"), buckets=4)
+    one = LineStore(spark, os.path.join(scratch_dir, "a"), merge_after=3)
     one.create(raw)
     ids = sorted(b for (b,) in arrivals.select("batch_id").distinct().collect())
     for group in (ids[:1], ids[1:2], ids[2 : len(ids) // 2], ids[len(ids) // 2 :]):
@@ -78,14 +78,71 @@ def test_store_batches_one_by_one_equal_all_at_once(spark, small_dir, scratch_di
 
 def test_incremental_equals_rebuild(spark, odd_dir, scratch_dir):
     raw = read_order_lines(spark, odd_dir)
-    arrivals = read_line_arrivals(spark, odd_dir)
-    m = DailyMetrics(spark, os.path.join(scratch_dir, "m"), buckets=4)
+    arrivals = read_line_arrivals(spark, odd_dir).withColumn("batch_id", (F.col("batch_id") / 20).cast("bigint"))
+    m = DailyMetrics(spark, os.path.join(scratch_dir, "m"))
     m.build(raw)
-    hi = arrivals.agg(F.max("batch_id")).first()[0]
-    for cut in (hi // 3, 2 * hi // 3, hi, hi):
-        m.update(arrivals.where(F.col("batch_id") <= cut))
-    want = _rows(full_rebuild(current_lines(raw, arrivals)))
-    assert _rows(m.read()) == want
+    while m.update(arrivals):
+        pass
+    assert not m.update(arrivals)
+    assert _rows(m.read()) == _rows(full_rebuild(current_lines(raw, arrivals)))
+
+
+DAYS = {"derive": staged_contributions, "fold": _summed, "derive_from": DAY_COLUMNS}
+
+
+class _Outage(Exception):
+    """Made up for the tests: the machine stops in the middle of a run."""
+
+
+@pytest.mark.parametrize("last_write", range(5))
+def test_a_crash_between_writes_loses_and_repeats_nothing(spark, odd_dir, scratch_dir, monkeypatch, last_write):
+    raw = read_order_lines(spark, odd_dir)
+    arrivals = read_line_arrivals(spark, odd_dir)
+    store = LineStore(spark, scratch_dir, merge_after=1, **DAYS)
+    store.create(raw)
+    done = []
+    for name in ("_write", "_commit"):
+        def step(self, *args, real=getattr(LineStore, name), **options):
+            if len(done) > last_write:
+                raise _Outage
+            done.append(1)
+            return real(self, *args, **options)
+
+        monkeypatch.setattr(LineStore, name, step)
+    with pytest.raises(_Outage):
+        store.apply(arrivals)
+    monkeypatch.undo()
+    again = LineStore(spark, scratch_dir, **DAYS)
+    again.apply(arrivals)
+    want = current_lines(raw, arrivals)
+    assert _rows(again.lines().select(*OUTPUT_COLUMNS)) == _rows(want)
+    assert _rows(again.derived().where("n_lines > 0")) == _rows(full_rebuild(want))
+    lost = raw.where("order_id IS NULL OR order_item_id IS NULL").count()
+    assert again.set_aside().count() == lost + arrivals.where("order_id IS NULL OR order_item_id IS NULL").count()
+
+
+def test_a_batch_writes_in_proportion_to_its_size(spark, small_dir, scratch_dir):
+    arrivals = read_line_arrivals(spark, small_dir)
+    store = LineStore(spark, scratch_dir)
+    store.create(read_order_lines(spark, small_dir))
+    base = store.state()["base"]
+    store.apply(arrivals.where("batch_id = 5"))
+    state = store.state()
+    assert state["base"] == base and state["applied"] == [[5, 5]]
+    assert 0 < sum(entry["rows"] for entry in state["added"]) <= arrivals.where("batch_id = 5").count()
+
+
+def test_a_changed_schema_fails_the_run(spark, small_dir, scratch_dir):
+    arrivals = read_line_arrivals(spark, small_dir)
+    store = LineStore(spark, scratch_dir)
+    store.create(read_order_lines(spark, small_dir))
+    with pytest.raises(ValueError, match="sales"):
+        store.apply(arrivals.withColumn("sales", F.col("sales").cast("string")))
+    assert store.state()["applied"] == [] and store.apply(arrivals)
+
+
+def test_ranges_join_up():
+    assert with_numbers([[1, 3], [7, 9]], [5, 4, 12]) == [[1, 5], [7, 9], [12, 12]]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -98,4 +155,5 @@ def test_jobs_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     con = duck(data_dir)
     assert_same_rows(A.arrivals_upsert(spark, data_dir), con, U.ARRIVALS_UPSERT_SQL)
-    assert_same_rows(A.incremental_daily_metrics(spark, data_dir), con, U.INCREMENTAL_DAILY_METRICS_SQL)
+    fewer = read_line_arrivals(spark, data_dir).withColumn("batch_id", (F.col("batch_id") / 15).cast("bigint"))
+    assert_same_rows(A.daily_metrics(read_order_lines(spark, data_dir), fewer), con, U.INCREMENTAL_DAILY_METRICS_SQL)

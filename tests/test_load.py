@@ -93,6 +93,19 @@ def test_gate_failure_leaves_table_unchanged(spark, small_dir):
     assert spark.table(table).count() == n
 
 
+def test_extract_job_returns_its_records_when_the_gate_fails(spark, odd_dir):
+    """The extract files hold negative amounts and null keys, so their load is refused."""
+    extract = read_extract_lines(spark, odd_dir)
+    with pytest.raises(ValueError, match="raw gate"):
+        L.load_extract(extract)
+    before = spark.table(L.EXTRACT_TABLE).count() if spark.catalog.tableExists(L.EXTRACT_TABLE) else None
+    rows = L.csv_extract_load(spark, odd_dir)
+    accepted, _ = csv_extract.read_extract(extract)
+    assert rows.columns == ["source_file", "source_line", *RAW_COLUMN_NAMES]
+    assert rows.exceptAll(accepted).count() == accepted.exceptAll(rows).count() == 0 < rows.count()
+    assert (spark.table(L.EXTRACT_TABLE).count() if spark.catalog.tableExists(L.EXTRACT_TABLE) else None) == before
+
+
 def test_reconciled_reload_replaces(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/order_lines.parquet")
     one = L.reconcile_load(raw, "raw_data.order_lines_test").first()
