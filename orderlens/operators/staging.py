@@ -59,6 +59,46 @@ def staged_orders(raw: DataFrame) -> DataFrame:
     return raw.select(*exprs).where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
 
 
+def unreadable_dates(raw: DataFrame) -> DataFrame:
+    """Lines that staging would keep if their order date could be read; an empty text cannot."""
+    text = F.col("order_date_dateorders")
+    return raw.where(F.col("order_id").isNotNull() & text.isNotNull() & parse_date(text).isNull())
+
+
+def strict_staged_orders(raw: DataFrame) -> DataFrame:
+    """Stage raw lines, or raise ``ValueError`` with one text if any order date cannot be read.
+
+    Lines without an order id or date text are left out, as in :func:`staged_orders`.
+    """
+    unreadable = unreadable_dates(raw).select("order_date_dateorders").first()
+    if unreadable:
+        raise ValueError(f"order date cannot be read: {unreadable[0]!r}")
+    return staged_orders(raw)
+
+
+def batch_verdicts(messages: DataFrame) -> DataFrame:
+    """One row per batch of received lines: what strict staging makes of it.
+
+    A batch is accepted if all its order dates can be read. Redelivered
+    messages (same arrival_id) count once.
+    """
+    text = F.col("order_date_dateorders")
+    dropped = F.col("order_id").isNull() | text.isNull()
+    known = messages.select("batch_id", "arrival_id", "order_id", text, "sales").dropDuplicates(["arrival_id"])
+    sums = known.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(dropped).alias("dropped"),
+        F.count_if(~dropped & parse_date(text).isNull()).alias("unreadable"),
+        F.sum(F.when(~dropped, to_money(F.col("sales")))).alias("sales"),
+    )
+    accepted = F.col("unreadable") == 0
+    return sums.select(
+        "batch_id", "messages", "dropped", "unreadable", accepted.alias("accepted"),
+        F.when(accepted, F.col("messages") - F.col("dropped")).otherwise(0).alias("staged_lines"),
+        F.coalesce(F.when(accepted, F.col("sales")), F.lit(0)).cast("decimal(20,2)").alias("staged_sales"),
+    )
+
+
 DELIVERY_COLUMNS = [
     "order_id", "order_item_id", "order_date", "customer_id", "product_card_id",
     "days_for_shipping_real", "days_for_shipment_scheduled", "shipping_delay_days",
