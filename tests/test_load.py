@@ -159,6 +159,40 @@ def test_csv_files_load_into_a_table(spark, scratch_dir):
     assert len(rejected) == 3 and sum("12x" in t for t in rejected) == 1 and sum("extra" in t for t in rejected) == 1
 
 
+def test_folder_refresh_counts_each_record_once(spark, scratch_dir):
+    """Made-up files with one record for each rule, an open quote, a repeated key in a later file and no records at all."""
+    import os
+
+    names = list(RAW_COLUMN_NAMES)
+    row = {n: "1" for n in names} | {"order_date_dateorders": "1/31/2018 22:56", "shipping_date_dateorders": "2018-02-03"}
+    text = lambda number, **change: ",".join(({**row, "order_item_id": str(number)} | change).values())
+    good = [text(k, customer_lname="Muñoz") for k in range(10, 3000)]
+    files = {
+        "a.csv": ["  " + ",".join(names), text(1), text(2, order_id="NA"), text(3, order_date_dateorders="N/A"), text(4, sales="-1"),
+                  text(5, sales="x"), text(6) + ',"open', text(7, sales="-1"), text(1), *good],
+        "b.csv": [",".join(names), text(1), text(7), text(8, customer_fname='"a ""b"", c"')],
+        "c.csv": [",".join(names)],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="latin-1" if name == "a.csv" else "utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    encodings = spark.createDataFrame([("a.csv", "ISO-8859-1")], "file_name string, encoding string")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")  # several blocks per file
+    try:
+        report = L.refresh_from_folder(spark, scratch_dir, encodings, "raw_data.folder_test", "raw_data.folder_test_aside")
+        rows = {r.file_name: tuple(r)[1:] for r in report.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == {"a.csv": (len(good) + 8, 2, 1, 1, 2, 1, len(good) + 1), "b.csv": (3, 0, 0, 0, 0, 1, 2), "c.csv": (0,) * 7}
+    loaded = spark.table("raw_data.folder_test")
+    assert loaded.columns == names and loaded.count() == len(good) + 3
+    assert loaded.where("customer_lname = 'Muñoz'").count() == len(good)
+    aside = {(r.source_file, r.source_line): (r.reason, r.text) for r in spark.table("raw_data.folder_test_aside").collect()}
+    assert aside["a.csv", 3] == ("null_key", files["a.csv"][2]) and aside["a.csv", 7] == ("malformed", files["a.csv"][6])
+    assert aside["b.csv", 2][0] == aside["a.csv", 9][0] == "repeated_key" and len(aside) == 8
+
+
 def test_tables_left_by_an_earlier_run_are_replaced(spark):
     """Files at a table's location that the catalog does not know (an earlier session's output)."""
     from orderlens.sources import warehouse_io
