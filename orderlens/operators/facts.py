@@ -32,7 +32,7 @@ def _date_parts(df: DataFrame) -> DataFrame:
     )
 
 
-def wide_fact(delivery: DataFrame) -> DataFrame:
+def wide_fact(delivery: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The wide fact: one row per delivery line with date parts, flags and a score.
 
     ``is_on_time`` comes from the delay, never from ``late_delivery_risk``; the
@@ -43,7 +43,7 @@ def wide_fact(delivery: DataFrame) -> DataFrame:
         "performance_score",
         delay_profit_score(F.col("shipping_delay_days"), F.col("order_profit_per_order")),
     )
-    return df.select(*WIDE_FACT_COLUMNS)
+    return df.select(*WIDE_FACT_COLUMNS, *keep)
 
 
 STAR_FACT_COLUMNS = [

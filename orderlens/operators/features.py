@@ -41,10 +41,10 @@ DERIVED_FEATURE_COLUMNS = [
 CODED_COLUMNS = ("delivery_status", "market", "order_region", "performance_score")
 
 
-def fact_base(fact: DataFrame) -> DataFrame:
+def fact_base(fact: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 22 fact columns the features start from, with money as double."""
     return fact.select(
-        *[F.col(c).cast("double").alias(c) if c in MONEY else F.col(c) for c in FACT_FEATURE_COLUMNS]
+        *[F.col(c).cast("double").alias(c) if c in MONEY else F.col(c) for c in FACT_FEATURE_COLUMNS], *keep
     )
 
 
@@ -103,6 +103,11 @@ def quantile_flags(
     null value gives 0.
     """
     cuts = quantile_cuts(stats_source if stats_source is not None else df, approx_accuracy)
+    return with_quantile_flags(df, cuts, keep_cutoffs)
+
+
+def with_quantile_flags(df: DataFrame, cuts: dict[str, float | None], keep_cutoffs: bool = False) -> DataFrame:
+    """The three flags from given cut-offs."""
     lit = {k: F.lit(v).cast("double") for k, v in cuts.items()}
     sales = F.col("sales").cast("double")
     profit = F.col("order_profit_per_order").cast("double")
@@ -178,17 +183,10 @@ def _exact_sales(src: DataFrame) -> tuple[Column, Column]:
     return total.cast("double"), F.try_divide(total, F.count(exact)).cast("double")
 
 
-def customer_features(df: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:
-    """Per-customer line count, sales total and mean, and mean late flag, joined back.
-
-    The aggregate has one row per customer and is stored before the join back.
-    Both sides then reach the join straight from their shuffles, so adaptive
-    execution can split a customer that holds a large share of lines.  A line
-    without a customer gets nulls.
-    """
-    src = stats_source if stats_source is not None else df
+def customer_statistics(src: DataFrame) -> DataFrame:
+    """Per customer: line count, sales total and mean, and mean late flag."""
     total, mean = _exact_sales(src)
-    stats = (
+    return (
         src.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -198,14 +196,24 @@ def customer_features(df: DataFrame, stats_source: DataFrame | None = None) -> D
             F.avg(F.col("late_delivery_risk").cast("double")).alias("customer_late_delivery_rate"),
         )
     )
+
+
+def customer_features(df: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:
+    """The customer statistics, joined back to every line.
+
+    The aggregate has one row per customer and is stored before the join back.
+    Both sides then reach the join straight from their shuffles, so adaptive
+    execution can split a customer that holds a large share of lines.  A line
+    without a customer gets nulls.
+    """
+    stats = customer_statistics(stats_source if stats_source is not None else df)
     return df.join(stored(stats, "customer-statistics"), "customer_id", "left")
 
 
-def region_features(df: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:
-    """Per-region mean late flag and mean sales, joined back (regions are few)."""
-    src = stats_source if stats_source is not None else df
+def region_statistics(src: DataFrame) -> DataFrame:
+    """Per region: mean late flag and mean sales."""
     _, mean = _exact_sales(src)
-    stats = (
+    return (
         src.where(F.col("order_region").isNotNull())
         .groupBy("order_region")
         .agg(
@@ -213,7 +221,30 @@ def region_features(df: DataFrame, stats_source: DataFrame | None = None) -> Dat
             mean.alias("region_avg_sales"),
         )
     )
-    return lookup_join(df, stats, ["order_region"])
+
+
+def region_features(df: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:
+    """The region statistics, joined back to every line (regions are few)."""
+    return lookup_join(df, region_statistics(stats_source if stats_source is not None else df), ["order_region"])
+
+
+class KnownStatistics:
+    """What the features of new lines take from lines known before: computed once, then read."""
+
+    def __init__(self, base: DataFrame):
+        self.cuts = quantile_cuts(base)
+        self.codes = {c: stored(first_appearance_codes(base, c), f"{c}-codes") for c in CODED_COLUMNS}
+        self.customers = stored(customer_statistics(base), "customer-statistics")
+        self.regions = stored(region_statistics(base), "region-statistics")
+
+    def features(self, df: DataFrame) -> DataFrame:
+        """Add all derived features to rows of :func:`fact_base`; unknown categories get -1, unknown keys null."""
+        df = with_quantile_flags(df.transform(temporal_features).transform(financial_features), self.cuts)
+        df = delay_features(df)
+        for c, codes in self.codes.items():
+            df = lookup_join(df, codes, [c]).withColumn(f"{c}_encoded", F.coalesce(F.col(f"{c}_encoded"), F.lit(-1)).cast("int"))
+        df = lookup_join(lookup_join(df, self.customers, ["customer_id"]), self.regions, ["order_region"])
+        return interaction_features(df)
 
 
 def interaction_features(df: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ STAGED_COLUMNS = [
 ]
 
 
-def staged_orders(raw: DataFrame) -> DataFrame:
-    """Stage raw lines.
+def staged_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stage raw lines; ``keep`` names further columns to carry along.
 
     Keeps rows with an order id and a readable order date, types the order
     date and the money columns, and keeps 44 columns.  Repeated rows stay:
@@ -56,7 +56,7 @@ def staged_orders(raw: DataFrame) -> DataFrame:
             exprs.append(to_money(F.col(name), 5, 4).alias(name))
         else:
             exprs.append(F.col(name))
-    return raw.select(*exprs).where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
+    return raw.select(*exprs, *keep).where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
 
 
 def unreadable_dates(raw: DataFrame) -> DataFrame:
@@ -108,11 +108,11 @@ DELIVERY_COLUMNS = [
 ]
 
 
-def delivery_performance(staged: DataFrame) -> DataFrame:
+def delivery_performance(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the shipping delay (real minus scheduled days) and its category."""
     delay = F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled")
     return (
         staged.withColumn("shipping_delay_days", delay)
         .withColumn("delay_category", delay_category(F.col("shipping_delay_days")))
-        .select(*DELIVERY_COLUMNS)
+        .select(*DELIVERY_COLUMNS, *keep)
     )
