@@ -52,7 +52,8 @@ def branch_messages(messages: DataFrame) -> DataFrame:
 
 def format_turns(turns: Column) -> Column:
     """Turns (role, text) as `formatted` text and `loss`, the (start, length) of each assistant text in characters."""
-    head = lambda t: F.concat(F.lit(START), F.regexp_replace(F.regexp_replace(t.role, r"\\", r"\\\\"), "\n", r"\\n"), F.lit("\n"))
+    one_line = lambda role: F.regexp_replace(F.regexp_replace(role, r"\\", r"\\\\"), "\n", r"\\n")
+    head = lambda t: F.concat(F.lit(START), escape(one_line(t.role)), F.lit("\n"))
     parts = F.transform(turns, lambda t: F.struct(head(t).alias("head"), escape(t.text).alias("body"), t.role.alias("role")))
 
     def add(state: Column, part: Column) -> Column:
@@ -100,7 +101,7 @@ def read_turns(formatted: Column) -> Column:
     """The (role, text) of each turn in a formatted conversation."""
     parts = F.slice(F.split(formatted, r"<\|start\|>"), 2, 1 << 30)
     cut = lambda p: F.instr(p, "\n")
-    role = lambda p: F.regexp_replace(F.regexp_replace(F.substring_index(p, "\n", 1), r"(?<!\\)((?:\\\\)*)\\n", "$1\n"), r"\\\\", r"\\")
+    role = lambda p: F.regexp_replace(F.regexp_replace(unescape(F.substring_index(p, "\n", 1)), r"(?<!\\)((?:\\\\)*)\\n", "$1\n"), r"\\\\", r"\\")
     text = lambda p: F.substring(p, cut(p) + 1, F.length(p) - cut(p) - len(END) - 1)
     return F.transform(parts, lambda p: F.struct(role(p).alias("role"), unescape(text(p)).alias("text")))
 

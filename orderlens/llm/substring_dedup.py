@@ -3,9 +3,9 @@
 A suffix array over all texts would bring equal strings together, but it has no
 bounded part that one machine could build alone. Here each string of 200 bytes
 is filed under one of its 50-byte grams, the one with the smallest hash. Equal
-strings have it at the same place, so their suffixes meet in one part, where
-sorting them by their first 200 bytes gives each its nearest earlier equal, as
-the longest previous factors of a suffix array would.
+strings have it at the same place, so they meet in one part. There the 64-bit
+hashes of all strings are sorted, which puts equal ones side by side in text
+order and gives each its nearest earlier equal.
 
 Only grams that occur twice send their surroundings, and equal surroundings are
 merged before they meet: a passage in a third of all documents is one row. A
