@@ -25,15 +25,20 @@ def test_results_follow_changed_input(spark, small_dir, scratch_dir):
 
 
 def test_daily_metrics_survive_a_failed_write(spark, small_dir, scratch_dir, monkeypatch):
-    raw, arrivals = read_order_lines(spark, small_dir), read_line_arrivals(spark, small_dir)
-    metrics = DailyMetrics(spark, os.path.join(scratch_dir, "m"), buckets=4)
+    raw = read_order_lines(spark, small_dir)
+    arrivals = read_line_arrivals(spark, small_dir).withColumn("batch_id", F.lit(1).cast("bigint"))
+    metrics = DailyMetrics(spark, os.path.join(scratch_dir, "m"))
     metrics.build(raw)
 
-    def fail(*_):
-        raise OSError("made-up disk failure")
+    write = metrics.store._write
+
+    def fail(rows, kind, *_):
+        if kind == "derived":  # the lines are written already
+            raise OSError("made-up disk failure")
+        return write(rows, kind)
 
     with monkeypatch.context() as broken:
-        broken.setattr(metrics, "_write", fail)
+        broken.setattr(metrics.store, "_write", fail)
         with pytest.raises(OSError):
             metrics.update(arrivals)
     assert metrics.update(arrivals)
