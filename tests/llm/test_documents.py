@@ -118,6 +118,16 @@ def test_repeated_strings_match_brute_force(docs, texts, keep_first, gram_rows,
     assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept_bytes)) for r in got} == expected
 
 
+def test_long_run_of_one_character(spark):
+    """Every place of such a run files a gram; the run must neither fill a task nor lose its edges."""
+    rows = [(0, "start " + "a" * 2_000_000 + " end"), (1, "b" * 199), (2, None), (3, "x" + "a" * 250 + "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in substring_dedup.remove_repeated_strings(docs, False).collect()}
+    assert got == {0: (2_000_010, 2_000_000, 1, b"start  end"), 1: (199, 0, 0, b"b" * 199), 2: (0, 0, 0, b""), 3: (252, 250, 1, b"xy")}
+    first = {r.doc_id: bytes(r.kept_bytes) for r in substring_dedup.remove_repeated_strings(docs, True).collect()}
+    assert first[0] == b"start a end" and first[3] == b"xy"  # only the first 200 bytes of the run are new, and later strings cover all but one
+
+
 def test_repeated_passages_go_once(docs, texts):
     got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(docs).collect()}
     assert {k: r.row for k, r in got.items()} == dict.fromkeys(range(len(texts)), "x")
