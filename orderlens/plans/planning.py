@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import history, planning, reconciliation, staging
+from orderlens.operators import history, planning, reconciliation, replay, staging
 from orderlens.plans.warehouse import AS_OF, raw_lines, staged, wide
 from orderlens.sources import warehouse_io
 from orderlens.sources.intermediate import stored
@@ -28,6 +28,12 @@ def inventory_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.reorder_points(staged(spark, data_dir), AS_OF)
 
 
+def stock_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product would have run out under its reorder point."""
+    lines = staged(spark, data_dir)
+    return replay.stock_replay(lines, planning.reorder_points(lines, AS_OF), AS_OF)
+
+
 def region_demand_forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the table of daily lines and sales per region, and return it."""
     warehouse_io.replace_table(planning.region_days(wide(spark, data_dir), AS_OF), REGION_DAYS_TABLE)
