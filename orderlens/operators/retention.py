@@ -11,7 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.models import sized_for_training
+from orderlens.operators.models import load_model, save_model, sized_for_training
+from orderlens.session import work_dir
 
 #: Days in which a customer is to order again.
 WITHIN = 90
@@ -50,16 +51,23 @@ def customer_states(staged: DataFrame, dates: list[dt.date]) -> DataFrame:
 
 
 def fit_repeat_orders(lessons: DataFrame) -> PipelineModel:
-    """A logistic regression of ``orders_again`` on a customer's history."""
+    """A logistic regression of ``orders_again`` on a customer's history.
+
+    The model is read back from storage, without its training summary. The summary
+    holds the session, which can't be sent to tasks once a metric was observed in it.
+    """
     rows = sized_for_training(lessons)
     try:
-        return Pipeline(stages=[
+        model = Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="history"),
             StandardScaler(inputCol="history", outputCol="scaled", withMean=True),
             LogisticRegression(featuresCol="scaled", labelCol="orders_again", regParam=0.001, maxIter=100),
         ]).fit(rows)
     finally:
         rows.unpersist()
+    path = work_dir(lessons.sparkSession, "repeat-order-model")
+    save_model(model, path)
+    return load_model(path)
 
 
 def repeat_probabilities(model: PipelineModel, states: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderlens.operators import metrics as MT
@@ -35,3 +36,13 @@ def test_scores_beat_recency_and_ignore_later_lines(spark, mid_dir):
     changed = lines.where(F.col("order_date") < F.lit(TESTED)).repartition(5)
     again = {r.customer_id: r.repeat_probability for r in P.score_customers(changed, AS_OF, "analytics.repeat_test").collect() if r.part == "backtest"}
     assert again == {r.customer_id: r.repeat_probability for r in test}
+
+
+def test_scores_in_a_session_with_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    lines = spark.range(400).select((F.col("id") % 40).alias("customer_id"), F.date_sub(F.lit(AS_OF), (F.col("id") * 7 % 600 + 1).cast("int")).alias("order_date"))
+    rows = P.score_customers(lines, AS_OF, "analytics.repeat_observed").collect()
+    assert {r.part for r in rows} == {"backtest", "forecast"}
+    assert all(0 <= r.repeat_probability <= 1 for r in rows)
