@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlens.llm import (
@@ -20,6 +22,7 @@ from orderlens.llm import (
     substring_dedup,
     token_store,
 )
+from orderlens.llm.tokens import encoder
 
 SCHEMA = "doc_id bigint, text string, lang string, hashes int, row string"
 
@@ -195,6 +198,30 @@ def test_packing_and_token_store_round_trip(docs, texts):
     assert [r.start for r in read] == [0, *np.cumsum([r.n_tokens for r in read])[:-1]]
 
 
+def test_stored_words_match_the_tokenizer(spark, texts):
+    """Whole columns are encoded at once; made-up texts with rare characters and control strings take the slow way."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    odd = ["Don't SAY 'said' 12½ ß…É", "a\x0bb\u0085c\u00a0d", "İ e\u0301 Σς", "<|endoftext|> x", "中文 Жук\r\n\t ,,.!"]
+    texts = [*texts, *odd]
+    ids = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for t in texts]
+    assert encoder(path).encode_all(pa.array(texts)) == [found[:-1].tobytes() for found in ids]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    read = token_store.read_tokens(token_store.write_tokens(docs, path)).orderBy("doc_id").collect()
+    starts = np.cumsum([0, *map(len, ids)])
+    assert [(r.start, r.n_tokens, r.ids_crc32) for r in read] == [(a, len(i), zlib.crc32(i.tobytes())) for a, i in zip(starts, ids)]
+
+
+def test_long_runs_of_ids_round_trip_in_fewer_bytes_than_zlib():
+    """More blocks than are coded side by side, the last one short; rare ids among frequent ones."""
+    ids = (np.random.default_rng(5).pareto(0.7, token_store.BLOCK_IDS * 1030 + 77) * 20).clip(0, 70_000).astype("<u4")
+    blocks, sums = token_store.compress(ids)
+    assert sum(map(len, blocks)) < len(zlib.compress(ids.tobytes()))
+    assert (token_store.decompress(blocks, sums, len(ids)) == ids).all()
+
+
 def test_damaged_blocks_are_noticed():
     ids = np.arange(3000, dtype=np.uint32) % 700
     blocks, sums = token_store.compress(ids)
