@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.incremental import DAY_COLUMNS, DailyMetrics, _summed, full_rebuild, staged_contributions
-from orderlens.operators.upsert import OUTPUT_COLUMNS, LineStore, current_lines, with_numbers
+from orderlens.operators.upsert import OUTPUT_COLUMNS, LineStore, base_versions, current_lines, merged_base, with_numbers
+from orderlens.sources.schema import RAW_SCHEMA
 from orderlens.sources.tables import read_line_arrivals, read_order_lines
 
 
@@ -51,6 +52,23 @@ def _brute_force(raw, arrivals):
     return best
 
 
+def test_base_lines_with_their_own_key_are_not_moved(spark):
+    """Only repeated keys are merged across partitions; lines without a whole key are all kept."""
+    part = F.spark_partition_id()
+    ids = spark.range(400, numPartitions=5)
+    raw = ids.select(
+        F.when(F.col("id") % 50 != 0, F.col("id") % 390).alias("order_id"), F.lit(1).cast("bigint").alias("order_item_id"),
+        F.col("id").alias("days_for_shipping_real"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA
+          if f.name not in ("order_id", "order_item_id", "days_for_shipping_real")],
+    )
+    before = {r.days_for_shipping_real: r.part for r in raw.withColumn("part", part).collect()}
+    merged = merged_base(base_versions(raw)).withColumn("part", part).collect()
+    # 390 repeats 0, which has no key; 391 to 399 are newer than 1 to 9.
+    assert {r.days_for_shipping_real for r in merged} == set(range(400)) - set(range(1, 10))
+    assert len(merged) == 391
+    assert all(r.part == before[r.days_for_shipping_real] for r in merged if r.days_for_shipping_real < 390)
+
+
 def test_merge_matches_brute_force(spark, odd_dir):
     raw = read_order_lines(spark, odd_dir)
     arrivals = read_line_arrivals(spark, odd_dir)
