@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import features as FE
 from orderlens.operators.numbering import numbered
+from orderlens.operators.partitioning import balanced
 from orderlens.operators.upsert import current_lines
 from orderlens.sources.schema import ARRIVAL_SCHEMA, RAW_SCHEMA
 
@@ -89,6 +90,13 @@ def test_hot_customer_is_split_across_tasks(spark):
             spark.conf.set(name, value)
 
 
+def test_cached_partitions_do_not_grow_with_the_input(spark):
+    for rows in (50_000, 200_000):
+        lines = balanced(spark.range(rows, numPartitions=2), rows, rows_per_partition=5_000)
+        sizes = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == rows and max(sizes) < 6_000
+
+
 def test_row_numbers_follow_the_order_across_ranges(spark):
     rows = spark.range(5_000, numPartitions=7).select((F.col("id") * 7919 % 5_000).alias("value"))
     order = [F.col("value").desc_nulls_first()]
