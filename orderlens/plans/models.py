@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import metrics as MT
 from orderlens.operators import models as M
 from orderlens.operators import quality
+from orderlens.operators.partitioning import balanced
 from orderlens.plans.features import features
 from orderlens.session import warehouse_dir
 from orderlens.sources import warehouse_io
@@ -92,7 +93,7 @@ def training_run(
             frame.unpersist()
         run = None
     if run is None:
-        feats = features(spark, data_dir).cache()
+        feats = balanced(features(spark, data_dir), content[0]).cache()
         run = TrainingRun(
             features=feats,
             random=M.random_split(feats).cache(),
